@@ -117,3 +117,25 @@ def api_page_records(spark, source_dir) -> DataFrame:
 
     pages = spark.read.parquet(f"{source_dir.rstrip('/')}/api_pages.parquet")
     return endpoint_records(pages, "maintenance_requests")
+
+
+def silver_frame(spark: SparkSession, source_dir: str, name: str, as_of: str | None) -> DataFrame:
+    """A Silver table computed in the plan of the caller, without writing it.
+
+    Reports use this so that Catalyst prunes the Silver transform to the columns and rows
+    the report needs; scheduled pipelines read the written tables instead.
+    """
+    from hearth.functions.parse import as_timestamp
+    from hearth.plans.silver import api_silver, endpoint_records, landing_silver, warehouse_silver
+
+    raw_dir = source_dir.rstrip("/")
+    ts = as_timestamp(as_of)
+    if name in LANDING_KEYS:
+        return landing_silver(spark.read.parquet(f"{raw_dir}/{name}.parquet"), LANDING_KEYS[name], ts)
+    if name in WAREHOUSE_DATABASES:
+        return warehouse_silver(spark.read.parquet(f"{raw_dir}/{name}.parquet"), name, ts)
+    if name in ENDPOINT_OF_TABLE:
+        endpoint = ENDPOINT_OF_TABLE[name]
+        pages = spark.read.parquet(f"{raw_dir}/api_pages.parquet")
+        return api_silver(endpoint_records(pages, endpoint), endpoint, ts)
+    raise KeyError(f"no Silver table named {name}")
