@@ -146,13 +146,6 @@ def _has_next(body: str) -> bool:
         return False
 
 
-def _is_empty(body: str) -> bool:
-    try:
-        return not json.loads(body).get("items")
-    except (ValueError, AttributeError):
-        return True
-
-
 try:
     from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -176,7 +169,9 @@ try:
 
         def read(self, partition) -> Iterator[tuple]:
             # Partition i of N reads pages i+1, i+1+N, ... and stops at the first page whose
-            # ``next`` is falsy or which has no items, so every page is read exactly once.
+            # ``next`` is falsy (pages past the end must answer with a falsy ``next``), so
+            # every page is read exactly once. An error page with a truthy ``next`` is kept
+            # (it yields no records) and paging continues.
             page = partition.index + 1
             while True:
                 body = fetch_with_retry(
@@ -184,7 +179,7 @@ try:
                     self.attempts, self.base_delay,
                 )
                 yield (self.endpoint, page, body)
-                if not _has_next(body) or _is_empty(body):
+                if not _has_next(body):
                     return
                 page += partition.stride
 

@@ -1,0 +1,86 @@
+"""Every query with reference SQL returns the rows its SQL states (sf0.01)."""
+
+import pytest
+
+from hearth.plans import (
+    gold_jobs,
+    history_jobs,
+    load_jobs,
+    quality_jobs,
+    reconcile_jobs,
+    reports,
+    silver_jobs,
+)
+from hearth.plans.sql import reference_sql
+from tests.compare import compare
+
+QUERIES = {
+    "repair_summary_by_property": reports.repair_summary_by_property,
+    "monthly_occupancy_kpi": reports.monthly_occupancy_by_region,
+    "latest_tenancy_per_property": reports.latest_tenancy_per_property,
+    "contractor_sla_breach_rates": reports.contractor_sla_breach_rates,
+    "compliance_status_by_region": reports.compliance_status_by_region,
+    "tenancy_transaction_totals": reports.tenancy_transaction_totals,
+    "void_properties": reports.void_properties,
+    "tenant_document_counts": reports.tenant_document_counts,
+    "repair_cost_by_trade_month": reports.repair_cost_by_trade_month,
+    "late_arrival_report": reports.late_arrival_report,
+    "gold_property_360": gold_jobs.gold_property_360,
+    "gold_maintenance_ops": gold_jobs.gold_maintenance_ops,
+    "gold_compliance_audit": gold_jobs.gold_compliance_audit,
+    "gold_housing_support": gold_jobs.gold_housing_support,
+    "gold_tenancy_360": gold_jobs.gold_tenancy_360,
+    "property_scd2_upsert": history_jobs.property_scd2_upsert,
+    "scd2_expired_rows": history_jobs.scd2_expired_rows,
+    "changed_property_rows": history_jobs.changed_property_rows,
+    "new_property_keys": history_jobs.new_property_keys,
+    "property_scd2_replay": history_jobs.property_scd2_replay,
+    "tenancy_scd2_history": history_jobs.tenancy_scd2_history,
+    "api_to_silver_tenants": silver_jobs.api_to_silver_tenants,
+    "api_to_silver_occupancy": silver_jobs.api_to_silver_occupancy,
+    "api_to_silver_maintenance_requests": silver_jobs.api_to_silver_maintenance_requests,
+    "api_to_silver_contractor_status": silver_jobs.api_to_silver_contractor_status,
+    "api_page_records": silver_jobs.api_page_records,
+    "files_to_silver_change_requests": silver_jobs.files_to_silver_change_requests,
+    "files_to_silver_document_uploads": silver_jobs.files_to_silver_document_uploads,
+    "files_to_silver_property_updates": silver_jobs.files_to_silver_property_updates,
+    "files_to_silver_operational_history": silver_jobs.files_to_silver_operational_history,
+    "warehouse_to_silver_property_details": silver_jobs.warehouse_to_silver_property_details,
+    "warehouse_to_silver_tenancy_records": silver_jobs.warehouse_to_silver_tenancy_records,
+    "warehouse_to_silver_repair_history": silver_jobs.warehouse_to_silver_repair_history,
+    "warehouse_to_silver_contractor_info": silver_jobs.warehouse_to_silver_contractor_info,
+    "warehouse_to_silver_compliance_records": silver_jobs.warehouse_to_silver_compliance_records,
+    "warehouse_to_silver_financial_transactions": silver_jobs.warehouse_to_silver_financial_transactions,
+    "land_bronze_snapshot": load_jobs.land_bronze_snapshot,
+    "bronze_date_range_read": load_jobs.bronze_date_range_read,
+    "warehouse_query_extract": load_jobs.warehouse_query_extract,
+    "warehouse_parallel_snapshot": load_jobs.warehouse_parallel_snapshot,
+    "incremental_transactions_load": load_jobs.incremental_transactions_load,
+    "incremental_extract": load_jobs.incremental_extract_rows,
+    "advance_watermark": load_jobs.advance_operational_mark,
+    "partition_rerun_idempotent": load_jobs.partition_rerun_idempotent,
+    "stage_for_comparison": load_jobs.stage_for_comparison,
+    "null_key_rejects": quality_jobs.null_key_rejects,
+    "quality_rules_report": quality_jobs.quality_rules_report,
+    "null_counts": quality_jobs.null_counts,
+    "duplicate_value_counts": quality_jobs.duplicate_value_counts,
+    "range_violations": quality_jobs.range_violations,
+    "schema_check": quality_jobs.schema_check,
+    "orphan_references": quality_jobs.orphan_references,
+    "business_rule_violations": quality_jobs.business_rule_violations,
+    "null_ratio_profile": quality_jobs.null_ratio_profile,
+    "duplicate_key_groups": quality_jobs.duplicate_key_groups,
+    "quality_scorecard": quality_jobs.quality_scorecard,
+    "reconcile_counts": reconcile_jobs.reconcile_counts,
+    "row_fingerprints": reconcile_jobs.row_fingerprints,
+    "reconcile_checksums": reconcile_jobs.reconcile_checksums,
+    "reconcile_tenancy_rows": reconcile_jobs.reconcile_tenancy_rows,
+    "reconciliation_report": reconcile_jobs.reconciliation_report,
+}
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_matches_reference_sql(spark, sf001, name):
+    sql = reference_sql()[name]
+    ok, message = compare(QUERIES[name](spark, sf001), sql, sf001)
+    assert ok, f"{name}: {message}"
