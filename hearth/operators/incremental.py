@@ -25,6 +25,9 @@ def advance_watermark(batch: DataFrame, col: str, old_mark: Column) -> DataFrame
     )
 
 
+MARK_SCHEMA = "source string, mark timestamp_ntz, recorded_at timestamp_ntz"
+
+
 class MarkStore:
     """Append-only table of (source, mark, recorded_at); the latest row per source wins."""
 
@@ -34,7 +37,7 @@ class MarkStore:
 
     def read(self, source: str, default: str | None = None) -> str | None:
         try:
-            marks = self.spark.read.parquet(self.path)
+            marks = self.spark.read.schema(MARK_SCHEMA).parquet(self.path)
         except AnalysisException:
             return default
         row = (
@@ -53,4 +56,4 @@ class MarkStore:
             F.lit(source).alias("source"),
             F.col("mark").cast("timestamp_ntz").alias("mark"),
             F.lit(now).cast("timestamp_ntz").alias("recorded_at"),
-        ).coalesce(1).write.mode("append").parquet(self.path)
+        ).write.mode("append").parquet(self.path)

@@ -19,6 +19,8 @@ from hearth.plans.layout import DEFAULT_AS_OF, LANDING_KEYS, Lakehouse
 from hearth.plans.silver import landing_silver, warehouse_silver
 from hearth.sinks.runlog import LoadMetrics, append_run_log, new_run_id, observe_counts
 from hearth.sinks.tables import (
+    _text,
+    literal_rows,
     existing_schema,
     read_partitioned,
     replace_partitions,
@@ -155,21 +157,33 @@ def upsert_partitions(
     order_cols: list[str],
     partition_col: str,
     staging: str,
+    touched: list | None = None,
 ) -> None:
     """Merge ``new_rows`` into the partitioned table at ``target``, keeping the newest row
-    per key. Only partitions the new rows touch are read and rewritten: the merge is first
-    written to ``staging`` (so the target is never overwritten by a plan that reads it),
-    then swapped in by dynamic partition overwrite. Rerunning the same rows is a no-op.
-    Keys must not move between partitions."""
+    per key. Only the partitions the new rows touch are read and rewritten: the merge is
+    first written to ``staging`` (so the target is never overwritten by a plan that reads
+    it), then swapped in by dynamic partition overwrite. Rerunning the same rows is a
+    no-op. Keys must not move between partitions. ``touched`` may name the partition
+    values up front to save a pass over the new rows."""
     spark = new_rows.sparkSession
-    touched = [r[0] for r in new_rows.select(partition_col).distinct().collect()]
-    if existing_schema(spark, target) is None:
-        merged = dedup_latest(new_rows, keys, order_cols)
-    else:
-        existing = spark.read.parquet(target).where(F.col(partition_col).isin(touched))
-        merged = dedup_latest(existing.unionByName(new_rows), keys, order_cols)
+    if touched is None:
+        touched = [r[0] for r in new_rows.select(partition_col).distinct().collect()]
+    old_schema = existing_schema(spark, target)
+    existing = None
+    if old_schema is not None:
+        existing = (
+            spark.read.schema(old_schema).parquet(target)
+            .where(F.col(partition_col).isin(touched))
+            .select(*new_rows.columns)
+        )
+        if not existing.inputFiles():  # the touched partitions are all new
+            existing = None
+    if existing is None:
+        replace_partitions(dedup_latest(new_rows, keys, order_cols), target, [partition_col])
+        return
+    merged = dedup_latest(existing.unionByName(new_rows), keys, order_cols)
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    replace_partitions(spark.read.parquet(staging), target, [partition_col])
+    replace_partitions(spark.read.schema(merged.schema).parquet(staging), target, [partition_col])
 
 
 def incremental_transactions_load(
@@ -187,16 +201,32 @@ def incremental_transactions_load(
     cols = source.columns
     for i, month in enumerate(months):
         arrivals = source.where(F.trunc("posted_at", "MM") == F.lit(month))
-        mark = as_timestamp(store.read("financial_transactions", start_mark))
-        land_bronze(incremental_extract(arrivals, "posted_at", mark, lookback), bronze, month.isoformat())
-        landed = spark.read.parquet(bronze).where(F.col("load_date") == F.lit(month))
-        booked = warehouse_silver(landed.select(*cols), "financial_transactions", F.lit(None)).select(*cols)
+        old_mark = store.read("financial_transactions", start_mark)
+        selected, seen = observe_counts(
+            incremental_extract(arrivals, "posted_at", as_timestamp(old_mark), lookback),
+            f"transactions-{month}",
+            newest=F.max("posted_at"),
+            first_month=F.trunc(F.min("posted_at"), "MM"),
+        )
+        land_bronze(selected, bronze, month.isoformat())
+        if not seen.get["rows"]:
+            continue
+        landed = spark.read.schema(source.schema).parquet(f"{bronze}/load_date={month.isoformat()}")
+        booked = warehouse_silver(landed, "financial_transactions", F.lit(None)).select(*cols)
+        first = seen.get["first_month"]
+        touched = sorted({first, month}) if first is not None else [month]
         upsert_partitions(
             booked.withColumn("posted_month", F.trunc("posted_at", "MM")),
             silver, ["transaction_id"], ["posted_at"], "posted_month",
-            lake.path("staging", f"financial_transactions-{i}"),
+            lake.path("staging", f"financial_transactions-{i}"), touched,
+        )
+        # the mark moves only now that the batch is in Silver
+        store.append(
+            "financial_transactions",
+            literal_rows(spark, [(_text(seen.get["newest"]),)], "m timestamp_ntz").select(
+                F.greatest(as_timestamp(old_mark), F.coalesce("m", as_timestamp(old_mark))).alias("mark")
+            ),
         )
-        store.append("financial_transactions", advance_watermark(landed, "posted_at", mark))
     return spark.read.parquet(silver).select(*cols)
 
 

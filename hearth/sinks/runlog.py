@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.sinks.tables import literal_rows
+
 RUN_LOG_SCHEMA = (
     "pipeline_id string, run_id string, as_of timestamp_ntz, status string, "
     "rows_in bigint, rows_rejected bigint, rows_out bigint"
@@ -44,7 +46,8 @@ def append_run_log(
         (m.pipeline_id, run_id, m.status, m.rows_in, m.rows_rejected, m.rows_out)
         for m in metrics
     ]
-    df = spark.createDataFrame(
+    df = literal_rows(
+        spark,
         rows,
         "pipeline_id string, run_id string, status string, rows_in bigint, "
         "rows_rejected bigint, rows_out bigint",
@@ -57,5 +60,5 @@ def append_run_log(
         "rows_rejected",
         "rows_out",
     )
-    df.coalesce(1).write.mode("append").parquet(path)
+    df.write.mode("append").parquet(path)
     return df

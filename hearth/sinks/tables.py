@@ -17,6 +17,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A small DataFrame of literal rows, built in the JVM (no Python workers): for state
+    rows such as pointers, marks and log entries."""
+    fields = StructType.fromDDL(schema).fields
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def _text(v):
+    if isinstance(v, dt.datetime):
+        return v.strftime("%Y-%m-%d %H:%M:%S.%f")
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    return v
+
+
 class SelfOverwriteError(RuntimeError):
     """The write would replace files the same plan reads."""
 
@@ -194,8 +213,9 @@ class VersionedTable:
         if parts:
             writer = writer.partitionBy(*parts)
         writer.save(path)
-        self.spark.createDataFrame(
-            [(version, path, note, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+        literal_rows(
+            self.spark,
+            [(version, path, note, _text(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))],
             "version bigint, path string, note string, written_at timestamp_ntz",
-        ).coalesce(1).write.mode("append").parquet(self.pointer_path)
+        ).write.mode("append").parquet(self.pointer_path)
         return path
