@@ -139,11 +139,13 @@ def fetch_with_retry(
     raise AssertionError("unreachable")
 
 
-def _has_next(body: str) -> bool:
+def _page_flags(body: str) -> tuple[bool, bool]:
+    """(has records, has a next page) of a response body."""
     try:
-        return bool(json.loads(body).get("next"))
+        doc = json.loads(body)
+        return bool(doc.get("items")), bool(doc.get("next"))
     except (ValueError, AttributeError):
-        return False
+        return False, False
 
 
 try:
@@ -171,16 +173,19 @@ try:
             # Partition i of N reads pages i+1, i+1+N, ... and stops at the first page whose
             # ``next`` is falsy (pages past the end must answer with a falsy ``next``), so
             # every page is read exactly once. An error page with a truthy ``next`` is kept
-            # (it yields no records) and paging continues.
+            # (it yields no records) and paging continues; an empty final page is dropped.
             page = partition.index + 1
             while True:
                 body = fetch_with_retry(
                     self.transport, self.endpoint, page, self.page_size,
                     self.attempts, self.base_delay,
                 )
-                yield (self.endpoint, page, body)
-                if not _has_next(body):
+                has_items, has_next = _page_flags(body)
+                if not has_next:
+                    if has_items:
+                        yield (self.endpoint, page, body)
                     return
+                yield (self.endpoint, page, body)
                 page += partition.stride
 
     class PagedApiDataSource(DataSource):
