@@ -27,7 +27,7 @@ MONEY_BOUNDS = {
 }
 
 # The shape the legacy tenancy extract is expected to have.
-TENANCY_EXTRACT_SCHEMA = StructType.fromDDL(
+TENANCY_EXTRACT_SCHEMA = (
     "tenancy_id bigint, property_id bigint, tenant_id bigint, start_date date, "
     "end_date date, weekly_rent decimal(10,2), move_in_reason string"
 )
@@ -111,7 +111,8 @@ def range_violations(spark, source_dir) -> DataFrame:
 
 def schema_check(spark, source_dir) -> DataFrame:
     """Missing, extra and mistyped columns of the legacy tenancy extract."""
-    return quality.check_schema(_raw(spark, source_dir, "tenancy_landing"), TENANCY_EXTRACT_SCHEMA)
+    expected = StructType.fromDDL(TENANCY_EXTRACT_SCHEMA)
+    return quality.check_schema(_raw(spark, source_dir, "tenancy_landing"), expected)
 
 
 def orphan_references(spark, source_dir) -> DataFrame:
