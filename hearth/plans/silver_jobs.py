@@ -4,6 +4,7 @@ shared folder from the extracts in ``source_dir`` and returns the written table.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +33,11 @@ def build_silver_table(lake: Lakehouse, name: str, as_of: str | None) -> LoadMet
 
 
 def build_silver(lake: Lakehouse, names: Iterable[str], as_of: str | None) -> list[LoadMetrics]:
-    return [build_silver_table(lake, n, as_of) for n in names]
+    """Load several Silver tables; independent loads are submitted together so Spark runs
+    their jobs side by side on the cluster."""
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        return list(pool.map(lambda n: build_silver_table(lake, n, as_of), names))
 
 
 def _silver(spark: SparkSession, source_dir: str, name: str, as_of: str | None) -> DataFrame:
