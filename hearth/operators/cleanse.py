@@ -67,3 +67,16 @@ def cast_columns(df: DataFrame, casts: dict[str, str]) -> DataFrame:
         return F.col(name).try_cast(type_name)
 
     return df.withColumns({name: convert(name, t) for name, t in casts.items()})
+
+
+def apply_transform_rules(df: DataFrame, rules: dict) -> DataFrame:
+    """Configured rules in a fixed order: ``casts`` ({column: type}), ``filters`` (Spark SQL
+    predicates), ``not_null`` (columns), then ``dedup_keys`` (one arbitrary row per key)."""
+    out = cast_columns(df, rules.get("casts", {}))
+    for predicate in rules.get("filters", []):
+        out = out.where(F.expr(predicate))
+    if rules.get("not_null"):
+        out = require_not_null(out, rules["not_null"])
+    if rules.get("dedup_keys"):
+        out = out.dropDuplicates(list(rules["dedup_keys"]))
+    return out

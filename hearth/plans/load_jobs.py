@@ -5,14 +5,16 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearth.functions.parse import as_timestamp
 from hearth.operators import quality
-from hearth.operators.cleanse import any_null, cast_columns, require_not_null
+from hearth.operators.cleanse import any_null, apply_transform_rules, cast_columns, require_not_null
 from hearth.operators.dedup import dedup_any, dedup_latest
 from hearth.operators.incremental import MarkStore, advance_watermark, incremental_extract
 from hearth.plans.layout import DEFAULT_AS_OF, LANDING_KEYS, Lakehouse
@@ -23,6 +25,7 @@ from hearth.sinks.tables import (
     literal_rows,
     existing_schema,
     read_partitioned,
+    refuse_self_overwrite,
     replace_partitions,
     stage_external_table,
     write_merge_schema,
@@ -186,48 +189,105 @@ def upsert_partitions(
     replace_partitions(spark.read.schema(merged.schema).parquet(staging), target, [partition_col])
 
 
+@dataclass
+class IncrementalTable:
+    """How one source moves through an incremental load.
+
+    ``column`` carries the high-water mark, ``keys`` identify a row in Silver,
+    ``partition_col`` / ``partition_expr`` lay Silver out so a batch rewrites only the
+    partitions it touches, and ``to_silver`` cleanses a landed batch.
+    """
+
+    name: str
+    column: str
+    keys: list[str]
+    partition_col: str
+    partition_expr: Callable[[], Column]
+    to_silver: Callable[[DataFrame], DataFrame]
+    start_mark: str
+    lookback: str | None = None
+
+
+def incremental_load(
+    lake: Lakehouse,
+    table: IncrementalTable,
+    arrivals: DataFrame,
+    load_date: str,
+    gold: Callable[[DataFrame], DataFrame] | None = None,
+) -> int:
+    """One batch: read the stored mark, select arrivals above it (less the lookback), land
+    them in Bronze under ``load_date``, cleanse and upsert them into Silver, rebuild the
+    caller's Gold table from Silver when ``gold`` is given, and only then advance the mark.
+    A rerun of the batch lands and upserts the same rows again, adding no duplicates.
+    Returns the rows landed."""
+    spark = lake.spark
+    store = MarkStore(spark, lake.state_path("marks"))
+    old_mark = store.read(table.name, table.start_mark)
+    mark = as_timestamp(old_mark)
+    selected, seen = observe_counts(
+        incremental_extract(arrivals, table.column, mark, table.lookback),
+        f"{table.name}-{load_date}",
+        newest=F.max(table.column),
+        first=F.min(table.partition_expr()),
+        last=F.max(table.partition_expr()),
+    )
+    bronze = lake.bronze_path(table.name)
+    land_bronze(selected, bronze, load_date)
+    landed_rows = seen.get["rows"]
+    if not landed_rows:
+        return 0
+    landed = spark.read.schema(arrivals.schema).parquet(f"{bronze}/load_date={load_date}")
+    silver = lake.silver_path(table.name)
+    touched = sorted({seen.get["first"], seen.get["last"]})
+    upsert_partitions(
+        table.to_silver(landed).withColumn(table.partition_col, table.partition_expr()),
+        silver, table.keys, [table.column], table.partition_col,
+        lake.path("staging", f"{table.name}-{load_date}-{uuid.uuid4().hex[:6]}"), touched,
+    )
+    if gold is not None:
+        target = lake.gold_path(table.name)
+        out = gold(spark.read.parquet(silver))
+        refuse_self_overwrite(out, target)
+        out.write.mode("overwrite").parquet(target)
+    store.append(
+        table.name,
+        literal_rows(spark, [(_text(seen.get["newest"]),)], "m timestamp_ntz").select(
+            F.greatest(mark, F.coalesce("m", mark)).alias("mark")
+        ),
+    )
+    return landed_rows
+
+
+def transactions_increment(start_mark: str = "2021-01-01 00:00:00", lookback: str = "2 days") -> IncrementalTable:
+    """Financial transactions: marked by posted_at, keyed by transaction_id, Silver laid
+    out by posting month, booked statuses only."""
+    cols = ["transaction_id", "tenancy_id", "txn_type", "status", "amount", "currency", "posted_at"]
+    return IncrementalTable(
+        name="financial_transactions",
+        column="posted_at",
+        keys=["transaction_id"],
+        partition_col="posted_month",
+        partition_expr=lambda: F.trunc("posted_at", "MM"),
+        to_silver=lambda df: warehouse_silver(df, "financial_transactions", F.lit(None)).select(*cols),
+        start_mark=start_mark,
+        lookback=lookback,
+    )
+
+
 def incremental_transactions_load(
     spark, source_dir, start_mark="2021-01-01 00:00:00", lookback="2 days"
 ) -> DataFrame:
-    """Backfill transactions month by month through the incremental path: read the mark,
-    select rows above it (minus a lookback), land them in Bronze by load date, cleanse and
-    keep booked statuses, upsert into Silver by transaction id, then advance the mark."""
+    """Backfill transactions month by month through the incremental path: each calendar
+    month of posted_at arrives as one batch, in ascending order."""
     lake = Lakehouse.for_run(spark, source_dir, "incremental-transactions")
-    store = MarkStore(spark, lake.state_path("marks"))
+    table = transactions_increment(start_mark, lookback)
     source = lake.raw("financial_transactions").where(F.col("posted_at").isNotNull())
     # The months to replay are few (one per calendar month): safe to collect.
     months = [r["m"] for r in source.select(F.trunc("posted_at", "MM").alias("m")).distinct().orderBy("m").collect()]
-    bronze, silver = lake.bronze_path("financial_transactions"), lake.silver_path("financial_transactions")
-    cols = source.columns
-    for i, month in enumerate(months):
+    for month in months:
         arrivals = source.where(F.trunc("posted_at", "MM") == F.lit(month))
-        old_mark = store.read("financial_transactions", start_mark)
-        selected, seen = observe_counts(
-            incremental_extract(arrivals, "posted_at", as_timestamp(old_mark), lookback),
-            f"transactions-{month}",
-            newest=F.max("posted_at"),
-            first_month=F.trunc(F.min("posted_at"), "MM"),
-        )
-        land_bronze(selected, bronze, month.isoformat())
-        if not seen.get["rows"]:
-            continue
-        landed = spark.read.schema(source.schema).parquet(f"{bronze}/load_date={month.isoformat()}")
-        booked = warehouse_silver(landed, "financial_transactions", F.lit(None)).select(*cols)
-        first = seen.get["first_month"]
-        touched = sorted({first, month}) if first is not None else [month]
-        upsert_partitions(
-            booked.withColumn("posted_month", F.trunc("posted_at", "MM")),
-            silver, ["transaction_id"], ["posted_at"], "posted_month",
-            lake.path("staging", f"financial_transactions-{i}"), touched,
-        )
-        # the mark moves only now that the batch is in Silver
-        store.append(
-            "financial_transactions",
-            literal_rows(spark, [(_text(seen.get["newest"]),)], "m timestamp_ntz").select(
-                F.greatest(as_timestamp(old_mark), F.coalesce("m", as_timestamp(old_mark))).alias("mark")
-            ),
-        )
-    return spark.read.parquet(silver).select(*cols)
+        incremental_load(lake, table, arrivals, month.isoformat())
+    return spark.read.parquet(lake.silver_path(table.name)).select(*source.columns)
 
 
 # ----------------------------------------------------------------- config-driven loads
@@ -256,18 +316,14 @@ def load_from_control_row(lake: Lakehouse, row: dict, as_of=DEFAULT_AS_OF) -> Da
         if not problems.isEmpty():
             raise SchemaMismatch(f"{row['pipeline_id']}: source schema differs from the expected one")
     rules = row.get("transform_rules", {})
-    df, obs_in = observe_counts(src, f"{row['pipeline_id']}-in")
-    df = cast_columns(df, rules.get("casts", {}))
-    for predicate in rules.get("filters", []):
-        df = df.where(F.expr(predicate))
     not_null = rules.get("not_null", [])
-    if not_null:
-        df, obs_nn = observe_counts(
-            df, f"{row['pipeline_id']}-null-gate", rejected=F.count_if(any_null(not_null))
-        )
-        df = require_not_null(df, not_null)
-    if rules.get("dedup_keys"):
-        df = dedup_any(df, rules["dedup_keys"])
+    df, obs_in = observe_counts(src, f"{row['pipeline_id']}-in")
+    df = apply_transform_rules(df, {k: rules[k] for k in ("casts", "filters") if k in rules})
+    df, obs_gate = observe_counts(
+        df, f"{row['pipeline_id']}-gate",
+        rejected=F.count_if(any_null(not_null)) if not_null else F.lit(0),
+    )
+    df = apply_transform_rules(df, {k: rules[k] for k in ("not_null", "dedup_keys") if k in rules})
     out, obs_out = observe_counts(df, f"{row['pipeline_id']}-out")
     checks = row.get("quality", {})
     if checks:
@@ -276,7 +332,7 @@ def load_from_control_row(lake: Lakehouse, row: dict, as_of=DEFAULT_AS_OF) -> Da
     target = lake.path(row.get("target_layer", "silver"), row["target_table"])
     write_merge_schema(out, target)
     rows_in = obs_in.get["rows"]
-    rejected = obs_nn.get["rejected"] if not_null else 0
+    rejected = obs_gate.get["rejected"]
     append_run_log(
         spark, lake.state_path("run_log"), new_run_id(), str(as_of),
         [LoadMetrics(row["pipeline_id"], rows_in, rejected, obs_out.get["rows"])],

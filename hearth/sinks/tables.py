@@ -113,6 +113,15 @@ def write_partitioned(
     ).format(fmt).save(path)
 
 
+def write_partitioned_table(
+    df: DataFrame, table: str, parts: Sequence[str], fmt: str = "parquet"
+) -> None:
+    """Replace a catalog table's rows and schema, laid out in ``parts`` folders."""
+    df.write.mode("overwrite").option("overwriteSchema", "true").partitionBy(*parts).format(
+        fmt
+    ).saveAsTable(table)
+
+
 def replace_partitions(
     df: DataFrame, path: str, parts: Sequence[str], fmt: str = "parquet"
 ) -> None:

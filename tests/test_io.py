@@ -162,3 +162,31 @@ def test_stream_restart_neither_loses_nor_doubles(spark, scratch):
     for r in sorted(df.collect(), key=lambda r: (r.ingested_at, r.event_type)):
         expect[r.event_id] = r.event_type
     assert got == sorted(expect.items())
+
+
+def test_config_load_skips_disabled_and_checks_schema(spark, sf001):
+    from hearth.plans.layout import Lakehouse
+    from hearth.plans.load_jobs import SchemaMismatch, load_from_control_row, tenancy_landing_control_row
+
+    lake = Lakehouse.for_run(spark, sf001, "config-test")
+    row = tenancy_landing_control_row(sf001)
+    assert load_from_control_row(lake, {**row, "enabled": 0}) is None
+    with pytest.raises(SchemaMismatch):
+        load_from_control_row(lake, {**row, "schema": "tenancy_id bigint"})
+    out = load_from_control_row(lake, row)
+    assert out.count() == out.select("tenancy_id").distinct().count()
+    log = spark.read.parquet(lake.state_path("run_log")).first()
+    raw = spark.read.parquet(row["source_config"]["path"])
+    assert log.rows_in == raw.count() and log.rows_out == out.count()
+    assert log.rows_rejected == raw.where("tenancy_id IS NULL").count()
+
+
+def test_broadcast_lookup_only_when_small(spark):
+    from hearth.operators.enrich import join_broadcast_lookup
+
+    base = spark.range(100).withColumnRenamed("id", "k")
+    dim = spark.range(10).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
+    small = join_broadcast_lookup(base, dim, ["k"], max_rows=10)
+    big = join_broadcast_lookup(base, dim, ["k"], max_rows=5)
+    assert small.count() == big.count() == 100
+    assert small.where("v IS NOT NULL").count() == big.where("v IS NOT NULL").count() == 10
