@@ -196,3 +196,21 @@ def test_quantile_sketch_within_relative_error(spark):
         exact = ordered[math.ceil(q * len(ordered)) - 1]
         assert abs(getattr(got["A"], name) - exact) <= 0.01 * abs(exact)
     assert got["B"].p50 is None and got[None].p99 == pytest.approx(10.0, rel=0.01)
+
+
+def test_silver_rerun_changes_nothing_but_the_stamp(spark, sf001):
+    from hearth.plans.silver import landing_silver
+
+    raw = spark.read.parquet(f"{sf001}/tenant_change_requests.parquet")
+    once = landing_silver(raw, ["change_request_id"], as_timestamp(AS_OF)).drop("source_system", "silver_ingested_at")
+    twice = landing_silver(once, ["change_request_id"], as_timestamp("2025-02-01 00:00:00")).drop(
+        "source_system", "silver_ingested_at"
+    )
+    assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+    assert once.count() == raw.where("change_request_id IS NOT NULL").select("change_request_id").distinct().count()
+
+
+def test_reconcile_a_table_with_itself(spark):
+    df = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "id int, v string")
+    assert reconcile_rows(df, df, ["id"], ["v"]).isEmpty()
+    assert reconcile_report(df, df, ["id"], ["v"]).first().accuracy == 1.0
