@@ -225,3 +225,50 @@ def approx_repair_cost_quantiles(spark, source_dir) -> DataFrame:
 def late_arrival_report(spark, source_dir) -> DataFrame:
     """Late-landing operational events per landing date, to size reload lookbacks."""
     return late_arrivals(_raw(spark, source_dir, "operational_history"))
+
+
+# Maintenance-request statuses that still need work.
+OPEN_STATUSES = ("OPEN", "ASSIGNED", "IN_PROGRESS")
+
+
+def open_workload(requests: DataFrame, as_of: Column) -> DataFrame:
+    """Per contractor and priority (NULLs grouped): requests still open, how many of them
+    are past due at as_of, and when the oldest was raised."""
+    open_rows = requests.where(F.col("status").isin(list(OPEN_STATUSES)))
+    return open_rows.groupBy("contractor_id", "priority").agg(
+        F.count(F.lit(1)).alias("open_requests"),
+        F.count_if(F.col("due_date") < as_of).alias("overdue"),
+        F.min("raised_at").alias("oldest_raised_at"),
+    )
+
+
+def landing_lag(landing: DataFrame, as_of: Column) -> DataFrame:
+    """One row: rows landed, the last landing date and ingestion time, and whole days from
+    the last landing date to the date of as_of."""
+    return landing.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max("landing_date").alias("last_landing_date"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    ).withColumn("days_since_last_landing", F.datediff(F.to_date(as_of), F.col("last_landing_date")))
+
+
+def open_requests_by_contractor(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Open maintenance workload per contractor and priority, with overdue counts."""
+    return open_workload(
+        _silver(spark, source_dir, "maintenance_requests_api", as_of), as_timestamp(as_of)
+    )
+
+
+def landing_freshness(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How far behind the run date each landing source is."""
+    from functools import reduce
+
+    from hearth.plans.layout import LANDING_KEYS
+
+    frames = [
+        landing_lag(_raw(spark, source_dir, name), as_timestamp(as_of)).select(
+            F.lit(name).alias("source"), "*"
+        )
+        for name in LANDING_KEYS
+    ]
+    return reduce(DataFrame.unionByName, frames)

@@ -25,6 +25,8 @@ QUERIES = {
     "tenant_document_counts": reports.tenant_document_counts,
     "repair_cost_by_trade_month": reports.repair_cost_by_trade_month,
     "late_arrival_report": reports.late_arrival_report,
+    "open_requests_by_contractor": reports.open_requests_by_contractor,
+    "landing_freshness": reports.landing_freshness,
     "gold_property_360": gold_jobs.gold_property_360,
     "gold_maintenance_ops": gold_jobs.gold_maintenance_ops,
     "gold_compliance_audit": gold_jobs.gold_compliance_audit,
