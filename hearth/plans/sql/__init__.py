@@ -1,4 +1,4 @@
-"""DuckDB reference SQL: for each query with a fixed result, a statement over the raw
+"""Expected-result SQL for DuckDB: for each query with a fixed result, a statement over the raw
 tables (registered as views under their own names) that states what the query returns.
 The statements are independent re-statements used to test the Spark jobs."""
 
@@ -7,7 +7,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name -> SQL text, one ``<name>.sql`` file each."""
     out = {}
     for entry in resources.files(__name__).iterdir():

@@ -215,5 +215,5 @@ try:
         spark.dataSource.register(source)
         return name
 
-except ImportError:  # pragma: no cover - older Spark without Python data sources
+except ImportError:  # older Spark without Python data sources
     register_paged_api = None

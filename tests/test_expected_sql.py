@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the rows its SQL states (sf0.01)."""
+"""Every query with expected-result SQL returns the rows its SQL states (sf0.01)."""
 
 import pytest
 
@@ -11,7 +11,7 @@ from hearth.plans import (
     reports,
     silver_jobs,
 )
-from hearth.plans.sql import reference_sql
+from hearth.plans.sql import expected_sql
 from tests.compare import compare
 
 QUERIES = {
@@ -82,7 +82,7 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, sf001, name):
-    sql = reference_sql()[name]
+def test_query_matches_expected_sql(spark, sf001, name):
+    sql = expected_sql()[name]
     ok, message = compare(QUERIES[name](spark, sf001), sql, sf001)
     assert ok, f"{name}: {message}"
