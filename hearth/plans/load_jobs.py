@@ -228,8 +228,6 @@ def incremental_load(
         incremental_extract(arrivals, table.column, mark, table.lookback),
         f"{table.name}-{load_date}",
         newest=F.max(table.column),
-        first=F.min(table.partition_expr()),
-        last=F.max(table.partition_expr()),
     )
     bronze = lake.bronze_path(table.name)
     land_bronze(selected, bronze, load_date)
@@ -238,11 +236,10 @@ def incremental_load(
         return 0
     landed = spark.read.schema(arrivals.schema).parquet(f"{bronze}/load_date={load_date}")
     silver = lake.silver_path(table.name)
-    touched = sorted({seen.get["first"], seen.get["last"]})
     upsert_partitions(
         table.to_silver(landed).withColumn(table.partition_col, table.partition_expr()),
         silver, table.keys, [table.column], table.partition_col,
-        lake.path("staging", f"{table.name}-{load_date}-{uuid.uuid4().hex[:6]}"), touched,
+        lake.path("staging", f"{table.name}-{load_date}-{uuid.uuid4().hex[:6]}"),
     )
     if gold is not None:
         target = lake.gold_path(table.name)

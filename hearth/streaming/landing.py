@@ -59,9 +59,9 @@ def stream_landing_to_silver(
     stamp = as_timestamp(as_of)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(table, batch_id):
-            return
-        upsert_newest(table, landing_silver(batch, keys, stamp), keys, ["ingested_at"], str(batch_id))
+        if not _already_applied(table, batch_id):
+            upsert_newest(table, landing_silver(batch, keys, stamp), keys, ["ingested_at"], str(batch_id))
+        # a replayed batch whose merge had committed still refreshes derived tables
         if after_batch is not None:
             after_batch(table, batch_id)
 
@@ -99,7 +99,8 @@ def stream_change_requests_daily(
     counts = VersionedTable(spark, f"{root}/request_counts_daily")
 
     def recount(silver: VersionedTable, batch_id: int) -> None:
-        counts.write(daily_request_counts(silver.read()), note=str(batch_id))
+        if not _already_applied(counts, batch_id):
+            counts.write(daily_request_counts(silver.read()), note=str(batch_id))
 
     stream_landing_to_silver(
         spark, landing_path, schema, f"{root}/tenant_change_requests", f"{root}/_checkpoint",

@@ -190,3 +190,27 @@ def test_broadcast_lookup_only_when_small(spark):
     big = join_broadcast_lookup(base, dim, ["k"], max_rows=5)
     assert small.count() == big.count() == 100
     assert small.where("v IS NOT NULL").count() == big.where("v IS NOT NULL").count() == 10
+
+
+def test_incremental_batches_equal_one_full_load(spark, scratch):
+    import datetime as dt
+
+    from hearth.plans.layout import Lakehouse
+    from hearth.plans.load_jobs import IncrementalTable, incremental_load
+
+    # made-up postings over three months, one id posted twice (a copy)
+    rows = [(i, f"2024-0{1 + i % 3}-{10 + i % 15} 12:00:00") for i in range(30)] + [(5, "2024-03-24 12:00:00")]
+    src = spark.createDataFrame(rows, "id bigint, ts string").select("id", F.col("ts").cast("timestamp_ntz").alias("ts"))
+    table = IncrementalTable(
+        name="postings", column="ts", keys=["id"], partition_col="month",
+        partition_expr=lambda: F.trunc("ts", "MM"), to_silver=lambda df: df,
+        start_mark="2020-01-01 00:00:00", lookback="40 days",
+    )
+    lake = Lakehouse(spark, scratch, os.path.join(scratch, "lake"))
+    # one batch spanning all three months, then monthly batches replayed over it
+    incremental_load(lake, table, src, "2024-04-01")
+    for m in (1, 2, 3):
+        incremental_load(lake, table, src.where(F.month("ts") == m), f"2024-0{m}-28")
+    got = spark.read.parquet(lake.silver_path("postings"))
+    assert got.count() == src.select("id").distinct().count() == 30
+    assert dt.datetime(2024, 3, 24, 12) in [r.ts for r in got.where("id = 5").collect()]
