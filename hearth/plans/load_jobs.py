@@ -228,6 +228,7 @@ def incremental_load(
         incremental_extract(arrivals, table.column, mark, table.lookback),
         f"{table.name}-{load_date}",
         newest=F.max(table.column),
+        touched=F.collect_set(table.partition_expr()),
     )
     bronze = lake.bronze_path(table.name)
     land_bronze(selected, bronze, load_date)
@@ -240,6 +241,9 @@ def incremental_load(
         table.to_silver(landed).withColumn(table.partition_col, table.partition_expr()),
         silver, table.keys, [table.column], table.partition_col,
         lake.path("staging", f"{table.name}-{load_date}-{uuid.uuid4().hex[:6]}"),
+        # partitions of the landed rows, gathered while landing (a superset of the Silver
+        # rows' partitions; bounded by the partitions one batch spans)
+        list(seen.get["touched"]),
     )
     if gold is not None:
         target = lake.gold_path(table.name)
