@@ -16,7 +16,7 @@ from hearth.sinks.tables import (
 from hearth.sources.api import PagedApiDataSource, RetryableError, page_records, register_paged_api
 from hearth.sources.files import scan_csv, scan_json
 from hearth.sources.warehouse import range_predicates, read_in_ranges
-from hearth.streaming.landing import stream_landing_to_silver
+from hearth.streaming.landing import key_blocks, stream_landing_to_silver
 
 
 def test_merge_schema_overwrite_keeps_old_columns(spark, scratch):
@@ -153,11 +153,12 @@ def test_stream_restart_neither_loses_nor_doubles(spark, scratch):
     )
     schema = df.schema
     args = (os.path.join(scratch, "silver"), os.path.join(scratch, "ckpt"), ["event_id"], "2025-01-06 09:00:00")
+    blocks = key_blocks("event_id", 3)
     df.where("landing_date <= '2024-01-02'").write.partitionBy("landing_date").parquet(landing)
-    stream_landing_to_silver(spark, landing, schema, *args, max_files_per_trigger=1)
+    stream_landing_to_silver(spark, landing, schema, *args, block=blocks, max_files_per_trigger=2)
     df.where("landing_date > '2024-01-02'").write.mode("append").partitionBy("landing_date").parquet(landing)
-    table = stream_landing_to_silver(spark, landing, schema, *args)
-    got = sorted((r.event_id, r.event_type) for r in table.read().collect())
+    silver = stream_landing_to_silver(spark, landing, schema, *args, block=blocks)
+    got = sorted((r.event_id, r.event_type) for r in silver.collect())
     expect = {}
     for r in sorted(df.collect(), key=lambda r: (r.ingested_at, r.event_type)):
         expect[r.event_id] = r.event_type
