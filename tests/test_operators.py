@@ -214,3 +214,13 @@ def test_reconcile_a_table_with_itself(spark):
     df = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "id int, v string")
     assert reconcile_rows(df, df, ["id"], ["v"]).isEmpty()
     assert reconcile_report(df, df, ["id"], ["v"]).first().accuracy == 1.0
+
+
+def test_scale_conf_sizes_partitions():
+    from hearth.session import scale_conf
+
+    small = scale_conf(10 << 20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scale_conf(100 << 40, 4000)
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert int(scale_conf(1 << 40, 100)["spark.sql.shuffle.partitions"]) == 4096
