@@ -40,13 +40,17 @@ def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int =
     }
 
 
-def build_session(master: str | None = None, app_name: str = "hearth", **conf: str) -> SparkSession:
-    """Create (or get) a session with the recommended settings, overridable by keyword."""
+def build_session(
+    master: str | None = None, app_name: str = "hearth", conf: dict[str, str] | None = None, **extra: str
+) -> SparkSession:
+    """Create (or get) a session with the recommended settings, overridden by ``conf`` and by
+    keywords (``spark__sql__shuffle__partitions="64"`` names ``spark.sql.shuffle.partitions``)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
-        builder = builder.config(key.replace("__", "."), value)
+    settings = {**RECOMMENDED_CONF, **(conf or {}), **{k.replace("__", "."): v for k, v in extra.items()}}
+    for key, value in settings.items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
