@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hearth.functions.parse import as_timestamp
 from hearth.operators.cleanse import cleanse_strings, require_not_null
 from hearth.operators.dedup import dedup_latest
+from hearth.operators.enrich import join_anti_new_keys
 from hearth.operators.history import (
     detect_changed_rows,
     open_history,
@@ -74,7 +75,7 @@ def changed_property_rows(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 def new_property_keys(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Batch updates for properties with no row at all in the property history."""
     start, batch = _inputs(spark, source_dir, as_of)
-    return batch.join(start.select(*PROPERTY_KEYS), on=PROPERTY_KEYS, how="left_anti")
+    return join_anti_new_keys(batch, start, PROPERTY_KEYS)
 
 
 # ---------------------------------------------------------------------- replayed history
