@@ -15,14 +15,12 @@ from hearth.operators.history import (
     scd2_apply,
     scd2_expire,
 )
-from hearth.plans.layout import DEFAULT_AS_OF, Lakehouse
+from hearth.plans.layout import DEFAULT_AS_OF, HISTORY_START, Lakehouse
 from hearth.plans.silver_jobs import silver_frame
 from hearth.sinks.tables import VersionedTable
 
 PROPERTY_KEYS = ["property_id"]
 PROPERTY_TRACKED = ["address_line", "postcode", "property_type", "bedrooms", "available_units"]
-# Start of the property history: the first day covered by the source systems.
-HISTORY_EPOCH = "2021-01-01 00:00:00"
 
 TENANCY_TRACKED = ["status", "weekly_rent"]
 
@@ -30,7 +28,7 @@ TENANCY_TRACKED = ["status", "weekly_rent"]
 def property_start_table(properties: DataFrame) -> DataFrame:
     """One open row per property from its newest Silver row."""
     latest = dedup_latest(properties.where(F.col("property_id").isNotNull()), PROPERTY_KEYS, ["updated_at"])
-    return open_history(latest, PROPERTY_KEYS, PROPERTY_TRACKED, as_timestamp(HISTORY_EPOCH))
+    return open_history(latest, PROPERTY_KEYS, PROPERTY_TRACKED, as_timestamp(HISTORY_START))
 
 
 def property_batch(updates: DataFrame) -> DataFrame:

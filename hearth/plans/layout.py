@@ -12,6 +12,18 @@ from hearth.session import new_run_dir
 # source snapshot's API pages were fetched on 2025-01-06 and the refresh runs at 09:00 UTC.
 DEFAULT_AS_OF = "2025-01-06 09:00:00"
 
+# Other parameters the packaged jobs use when none are given: Bronze lands under the run's
+# date; a reload repairs one past landing date or month; the stored high-water mark of
+# operational history is the start of the month before the run.
+DEFAULT_LOAD_DATE = DEFAULT_AS_OF[:10]
+DEFAULT_RELOAD_DATE = "2024-06-15"
+DEFAULT_RELOAD_WINDOW = ("2024-06-01", "2024-06-30")
+DEFAULT_MARK = "2024-12-01 00:00:00"
+# The warehouse extract of versions changed in the last full month before the run.
+DEFAULT_EXTRACT_WINDOW = ("2024-12-01 00:00:00", "2025-01-01 00:00:00")
+# Start of the period the source systems cover.
+HISTORY_START = "2021-01-01 00:00:00"
+
 # Landing-file sources (Bronze folders dated by landing_date) and their business keys.
 LANDING_KEYS = {
     "tenant_change_requests": ["change_request_id"],

@@ -17,11 +17,21 @@ from hearth.operators import quality
 from hearth.operators.cleanse import any_null, apply_transform_rules, cast_columns, require_not_null
 from hearth.operators.dedup import dedup_any, dedup_latest
 from hearth.operators.incremental import MarkStore, advance_watermark, incremental_extract
-from hearth.plans.layout import DEFAULT_AS_OF, LANDING_KEYS, Lakehouse
+from hearth.plans.layout import (
+    DEFAULT_AS_OF,
+    DEFAULT_EXTRACT_WINDOW,
+    DEFAULT_LOAD_DATE,
+    DEFAULT_MARK,
+    DEFAULT_RELOAD_DATE,
+    DEFAULT_RELOAD_WINDOW,
+    HISTORY_START,
+    LANDING_KEYS,
+    Lakehouse,
+)
 from hearth.plans.silver import landing_silver, warehouse_silver
 from hearth.sinks.runlog import LoadMetrics, append_run_log, new_run_id, observe_counts
 from hearth.sinks.tables import (
-    _text,
+    timestamp_text,
     literal_rows,
     existing_schema,
     read_partitioned,
@@ -48,7 +58,7 @@ def land_bronze(df: DataFrame, path: str, load_date: str) -> None:
     replace_partitions(df.withColumn("load_date", F.lit(load_date).cast("date")), path, ["load_date"])
 
 
-def land_bronze_snapshot(spark, source_dir, load_date="2025-01-06") -> DataFrame:
+def land_bronze_snapshot(spark, source_dir, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
     """Land the transactions extract in Bronze under a load date, twice (a rerun), and
     return that date's rows."""
     lake = Lakehouse.for_run(spark, source_dir, "bronze-snapshot")
@@ -60,7 +70,9 @@ def land_bronze_snapshot(spark, source_dir, load_date="2025-01-06") -> DataFrame
     return read_partitioned(spark, target, schema).where(F.col("load_date") == F.lit(load_date).cast("date"))
 
 
-def bronze_date_range_read(spark, source_dir, from_date="2024-06-01", to_date="2024-06-30") -> DataFrame:
+def bronze_date_range_read(
+    spark, source_dir, from_date=DEFAULT_RELOAD_WINDOW[0], to_date=DEFAULT_RELOAD_WINDOW[1]
+) -> DataFrame:
     """Operational-history landing rows of the given landing dates (inclusive)."""
     return scan_landing(
         spark, f"{source_dir.rstrip('/')}/operational_history.parquet", "landing_date", from_date, to_date
@@ -86,7 +98,7 @@ def typed_tenancy_from_landing(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFr
     return read_partitioned(spark, target, out.schema)
 
 
-def partition_rerun_idempotent(spark, source_dir, load_date="2024-06-15", as_of=DEFAULT_AS_OF) -> DataFrame:
+def partition_rerun_idempotent(spark, source_dir, load_date=DEFAULT_RELOAD_DATE, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Load one landing date of document uploads into the date-partitioned Silver table
     twice; the second run replaces the first and other dates stay untouched."""
     lake = Lakehouse.for_run(spark, source_dir, "partition-rerun")
@@ -113,12 +125,14 @@ def stage_for_comparison(spark, source_dir, name: str | None = None) -> DataFram
 # ---------------------------------------------------------------- range-split extracts
 
 
-def warehouse_query_extract(spark, source_dir, num_ranges: int = 8) -> DataFrame:
-    """December-2024 tenancy versions, read as parallel tenancy-id ranges."""
+def warehouse_query_extract(
+    spark, source_dir, window=DEFAULT_EXTRACT_WINDOW, num_ranges: int = 8
+) -> DataFrame:
+    """Tenancy versions updated within ``window`` ([start, end)), read as parallel
+    tenancy-id ranges; each range carries the query's predicate to the source."""
     tenancies = _raw(spark, source_dir, "tenancy_records")
     query = tenancies.where(
-        (F.col("updated_at") >= F.lit("2024-12-01 00:00:00").cast("timestamp_ntz"))
-        & (F.col("updated_at") < F.lit("2025-01-01 00:00:00").cast("timestamp_ntz"))
+        (F.col("updated_at") >= as_timestamp(window[0])) & (F.col("updated_at") < as_timestamp(window[1]))
     )
     return read_in_ranges(query, "tenancy_id", num_ranges)
 
@@ -136,12 +150,12 @@ def warehouse_parallel_snapshot(spark, source_dir, num_ranges: int = 8) -> DataF
 # ------------------------------------------------------------------- incremental loads
 
 
-def incremental_extract_rows(spark, source_dir, mark="2024-12-01 00:00:00") -> DataFrame:
+def incremental_extract_rows(spark, source_dir, mark=DEFAULT_MARK) -> DataFrame:
     """Operational-history rows that landed strictly after the mark."""
     return incremental_extract(_raw(spark, source_dir, "operational_history"), "ingested_at", as_timestamp(mark))
 
 
-def advance_operational_mark(spark, source_dir, old_mark="2024-12-01 00:00:00") -> DataFrame:
+def advance_operational_mark(spark, source_dir, old_mark=DEFAULT_MARK) -> DataFrame:
     """Land the batch above the old mark, then record and return the new mark."""
     lake = Lakehouse.for_run(spark, source_dir, "watermark")
     store = MarkStore(spark, lake.state_path("marks"))
@@ -252,14 +266,14 @@ def incremental_load(
         out.write.mode("overwrite").parquet(target)
     store.append(
         table.name,
-        literal_rows(spark, [(_text(seen.get["newest"]),)], "m timestamp_ntz").select(
+        literal_rows(spark, [(timestamp_text(seen.get["newest"]),)], "m timestamp_ntz").select(
             F.greatest(mark, F.coalesce("m", mark)).alias("mark")
         ),
     )
     return landed_rows
 
 
-def transactions_increment(start_mark: str = "2021-01-01 00:00:00", lookback: str = "2 days") -> IncrementalTable:
+def transactions_increment(start_mark: str = HISTORY_START, lookback: str = "2 days") -> IncrementalTable:
     """Financial transactions: marked by posted_at, keyed by transaction_id, Silver laid
     out by posting month, booked statuses only."""
     cols = ["transaction_id", "tenancy_id", "txn_type", "status", "amount", "currency", "posted_at"]
@@ -275,9 +289,7 @@ def transactions_increment(start_mark: str = "2021-01-01 00:00:00", lookback: st
     )
 
 
-def incremental_transactions_load(
-    spark, source_dir, start_mark="2021-01-01 00:00:00", lookback="2 days"
-) -> DataFrame:
+def incremental_transactions_load(spark, source_dir, start_mark=HISTORY_START, lookback="2 days") -> DataFrame:
     """Backfill transactions month by month through the incremental path: each calendar
     month of posted_at arrives as one batch, in ascending order."""
     lake = Lakehouse.for_run(spark, source_dir, "incremental-transactions")

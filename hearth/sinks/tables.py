@@ -28,7 +28,7 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     return spark.range(1).select(F.inline(F.array(*structs)))
 
 
-def _text(v):
+def timestamp_text(v):
     if isinstance(v, dt.datetime):
         return v.strftime("%Y-%m-%d %H:%M:%S.%f")
     if isinstance(v, dt.date):
@@ -224,7 +224,7 @@ class VersionedTable:
         writer.save(path)
         literal_rows(
             self.spark,
-            [(version, path, note, _text(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))],
+            [(version, path, note, timestamp_text(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))],
             "version bigint, path string, note string, written_at timestamp_ntz",
         ).write.mode("append").parquet(self.pointer_path)
         return path
