@@ -145,15 +145,23 @@ def test_scd2_upsert_and_replay(spark):
     assert sorted(replay.collect(), key=key) == sorted(rows, key=key)
 
 
-def test_scd2_batches_one_by_one_equal_all_at_once(spark):
+def test_scd2_batches_one_by_one_equal_all_at_once(spark, scratch):
     rows = [(1, "a", 1), (1, "b", 2), (1, "b", 3), (1, "a", 4), (2, None, 1), (2, None, 2), (2, "z", 5)]
     batches = spark.createDataFrame(rows, "k int, v string, day int").withColumn(
-        "t", F.timestamp_seconds(F.col("day") * 86400).cast("timestamp_ntz")
+        "t", F.timestamp_seconds(F.col("day") * 86400 * 40).cast("timestamp_ntz")
     )
     together = scd2_apply(None, batches, ["k"], ["v"], "t")
+    by_key = lambda r: (r.k, r.valid_from)
+    for unit in ("day", "year"):
+        other = scd2_apply(None, batches, ["k"], ["v"], "t", bucket_unit=unit)
+        assert sorted(other.collect(), key=by_key) == sorted(together.collect(), key=by_key)
     stepwise = None
     for day in sorted({r[2] for r in rows}):
-        stepwise = scd2_apply(stepwise, batches.where(F.col("day") == day), ["k"], ["v"], "t")
+        step = scd2_apply(stepwise, batches.where(F.col("day") == day), ["k"], ["v"], "t")
+        # each step is written and read back, as the replay job commits versions
+        path = f"{scratch}/step-{day}"
+        step.write.parquet(path)
+        stepwise = spark.read.parquet(path)
     key = lambda r: (r.k, r.valid_from)
     assert sorted(together.collect(), key=key) == sorted(stepwise.collect(), key=key)
     current = [r for r in together.collect() if r.is_current]
