@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -185,16 +186,18 @@ def upsert_partitions(
     spark = new_rows.sparkSession
     if touched is None:
         touched = [r[0] for r in new_rows.select(partition_col).distinct().collect()]
-    old_schema = existing_schema(spark, target)
-    existing = None
-    if old_schema is not None:
+    # Only the touched partition folders are listed (partition values print as their
+    # folder names, as dates and integers do); none of them existing means a fresh write.
+    folders = f"{target}/{partition_col}={{{','.join(str(v) for v in touched)}}}"
+    try:
         existing = (
-            spark.read.schema(old_schema).parquet(target)
-            .where(F.col(partition_col).isin(touched))
+            spark.read.option("basePath", target).schema(new_rows.schema).parquet(folders)
             .select(*new_rows.columns)
         )
-        if not existing.inputFiles():  # the touched partitions are all new
+        if not existing.inputFiles():
             existing = None
+    except AnalysisException:
+        existing = None
     if existing is None:
         replace_partitions(dedup_latest(new_rows, keys, order_cols), target, [partition_col])
         return
