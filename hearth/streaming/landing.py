@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from hearth.functions.parse import as_timestamp
 from hearth.operators.dedup import dedup_latest
 from hearth.plans.silver import landing_silver
-from hearth.sinks.tables import VersionedTable, existing_schema, replace_partitions
+from hearth.sinks.tables import VersionedTable, replace_partitions
 
 BLOCK_COLUMN = "key_block"
 
@@ -48,12 +48,18 @@ def merge_into_blocks(
     staged_in.write.mode("overwrite").parquet(f"{staging}/incoming")
     batch = spark.read.schema(staged_in.schema).parquet(f"{staging}/incoming")
     blocks = [r[0] for r in batch.select(BLOCK_COLUMN).distinct().collect()]
-    if existing_schema(spark, target) is None:
+    # list only the touched block folders, read with the batch's schema so the block
+    # column keeps its declared type
+    schema = staged_in.schema
+    folders = f"{target}/{BLOCK_COLUMN}={{{','.join(str(b) for b in blocks)}}}"
+    try:
+        current = spark.read.option("basePath", target).schema(schema).parquet(folders)
+        fresh = not current.inputFiles()
+    except AnalysisException:
+        fresh = True
+    if fresh:
         replace_partitions(batch, target, [BLOCK_COLUMN])
         return incoming.limit(0)
-    # read with the batch's schema so the block column keeps its declared type
-    schema = staged_in.schema
-    current = spark.read.schema(schema).parquet(target).where(F.col(BLOCK_COLUMN).isin(blocks))
     before = current.join(batch.select(*keys), on=keys, how="left_semi")
     merged = dedup_latest(current.unionByName(batch), keys, order_cols)
     merged.write.mode("overwrite").parquet(f"{staging}/merged")
