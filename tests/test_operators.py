@@ -232,3 +232,23 @@ def test_scale_conf_sizes_partitions():
     big = scale_conf(100 << 40, 4000)
     assert big["spark.sql.shuffle.partitions"] == "100000"
     assert int(scale_conf(1 << 40, 100)["spark.sql.shuffle.partitions"]) == 4096
+
+
+def test_silver_laws_on_odd_rows(spark):
+    """NULLs, repeated rows and repeated keys: every distinct non-NULL key is kept once, and
+    rows in = rejected + written + older versions dropped."""
+    import os
+
+    from hearth.plans.layout import LANDING_KEYS
+    from hearth.plans.silver import landing_silver
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    for source, keys in LANDING_KEYS.items():
+        raw = spark.read.parquet(f"{odd}/{source}.parquet")
+        silver = landing_silver(raw, keys, as_timestamp(AS_OF))
+        counts = null_key_counts(cleanse_strings(raw), keys).first()
+        distinct_keys = cleanse_strings(raw).dropna(subset=keys).select(*keys).distinct().count()
+        written = silver.count()
+        assert written == distinct_keys == silver.select(*keys).distinct().count()
+        assert counts.rows_in == counts.rows_rejected + counts.rows_kept
+        assert counts.rows_kept >= written
