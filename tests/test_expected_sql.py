@@ -86,3 +86,24 @@ def test_query_matches_expected_sql(spark, sf001, name):
     sql = expected_sql()[name]
     ok, message = compare(QUERIES[name](spark, sf001), sql, sf001)
     assert ok, f"{name}: {message}"
+
+
+# Queries cheap enough to check again on the odd tables (NULLs, repeated rows and keys).
+ODD_CHECKED = [
+    "files_to_silver_change_requests", "files_to_silver_document_uploads",
+    "files_to_silver_property_updates", "files_to_silver_operational_history",
+    "warehouse_to_silver_tenancy_records", "warehouse_to_silver_repair_history",
+    "warehouse_to_silver_financial_transactions", "api_to_silver_occupancy",
+    "null_key_rejects", "quality_scorecard", "duplicate_value_counts", "orphan_references",
+    "reconcile_tenancy_rows", "reconciliation_report", "tenancy_scd2_history",
+    "changed_property_rows", "void_properties", "monthly_occupancy_kpi",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CHECKED)
+def test_query_matches_expected_sql_on_odd_rows(spark, name):
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    ok, message = compare(QUERIES[name](spark, odd), expected_sql()[name], odd)
+    assert ok, f"{name}: {message}"

@@ -52,3 +52,16 @@ def test_report_reads_only_needed_columns(spark, sf001):
 
     text = plan(repair_summary(silver_frame(spark, sf001, "repair_history", AS_OF)))
     assert "ReadSchema: struct<property_id:bigint,repair_date:date>" in text
+
+
+def test_dated_folders_outside_the_range_are_not_read(spark, scratch):
+    # made-up landing rows over three dated folders
+    rows = spark.createDataFrame(
+        [(1, "2024-05-31"), (2, "2024-06-01"), (3, "2024-06-30"), (4, "2024-07-01")],
+        "event_id bigint, landing_date string",
+    ).withColumn("landing_date", F.col("landing_date").cast("date"))
+    rows.write.partitionBy("landing_date").parquet(f"{scratch}/landing")
+    df = scan_landing(spark, f"{scratch}/landing", "landing_date", "2024-06-01", "2024-06-30")
+    text = plan(df)
+    assert "PartitionFilters: [isnotnull(landing_date" in text and "Filter (" not in text
+    assert sorted(r.event_id for r in df.collect()) == [2, 3]
