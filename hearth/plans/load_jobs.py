@@ -3,7 +3,6 @@ config-driven loads."""
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -34,7 +33,6 @@ from hearth.sinks.runlog import LoadMetrics, append_run_log, new_run_id, observe
 from hearth.sinks.tables import (
     timestamp_text,
     literal_rows,
-    existing_schema,
     read_partitioned,
     refuse_self_overwrite,
     replace_partitions,
