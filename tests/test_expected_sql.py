@@ -107,3 +107,14 @@ def test_query_matches_expected_sql_on_odd_rows(spark, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     ok, message = compare(QUERIES[name](spark, odd), expected_sql()[name], odd)
     assert ok, f"{name}: {message}"
+
+
+@pytest.mark.parametrize("name", ["api_to_silver_maintenance_requests", "gold_compliance_audit", "late_arrival_report"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ok, message = compare(QUERIES[name](spark, sf001), expected_sql()[name], sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert ok, f"{name}: {message}"
