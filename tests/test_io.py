@@ -215,3 +215,13 @@ def test_incremental_batches_equal_one_full_load(spark, scratch):
     got = spark.read.parquet(lake.silver_path("postings"))
     assert got.count() == src.select("id").distinct().count() == 30
     assert dt.datetime(2024, 3, 24, 12) in [r.ts for r in got.where("id = 5").collect()]
+
+
+def test_command_line_finds_jobs():
+    from hearth.__main__ import find_job
+    from hearth.plans import gold_jobs, reports
+
+    assert find_job("gold_property_360") is gold_jobs.gold_property_360
+    assert find_job("landing_freshness") is reports.landing_freshness
+    with pytest.raises(SystemExit):
+        find_job("upsert_partitions")
