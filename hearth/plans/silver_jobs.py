@@ -15,7 +15,16 @@ from hearth.plans.layout import (
     WAREHOUSE_DATABASES,
     Lakehouse,
 )
-from hearth.plans.silver import load_api_endpoint, load_landing_source, load_warehouse_table
+from hearth.functions.parse import as_timestamp
+from hearth.plans.silver import (
+    api_silver,
+    endpoint_records,
+    landing_silver,
+    load_api_endpoint,
+    load_landing_source,
+    load_warehouse_table,
+    warehouse_silver,
+)
 from hearth.sinks.runlog import LoadMetrics
 
 ENDPOINT_OF_TABLE = {table: endpoint for endpoint, table in API_SILVER_TABLES.items()}
@@ -118,8 +127,6 @@ def api_to_silver_contractor_status(spark, source_dir, as_of=DEFAULT_AS_OF) -> D
 
 def api_page_records(spark, source_dir) -> DataFrame:
     """Raw maintenance-request pages as typed rows, one per record occurrence."""
-    from hearth.plans.silver import endpoint_records
-
     pages = spark.read.parquet(f"{source_dir.rstrip('/')}/api_pages.parquet")
     return endpoint_records(pages, "maintenance_requests")
 
@@ -130,9 +137,6 @@ def silver_frame(spark: SparkSession, source_dir: str, name: str, as_of: str | N
     Reports use this so that Catalyst prunes the Silver transform to the columns and rows
     the report needs; scheduled pipelines read the written tables instead.
     """
-    from hearth.functions.parse import as_timestamp
-    from hearth.plans.silver import api_silver, endpoint_records, landing_silver, warehouse_silver
-
     raw_dir = source_dir.rstrip("/")
     ts = as_timestamp(as_of)
     if name in LANDING_KEYS:
