@@ -28,7 +28,8 @@ def norm(v):
             return "nan"
         return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.15g}") if v == v.to_integral_value() or True else v
+        # exact: the same number compares equal whatever its scale
+        return ("decimal", str(v.normalize()))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
