@@ -10,12 +10,12 @@ full. Only SQL expressions; the templates are a short fixed list, so they travel
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.url_filter import LOWER, UPPER
-
 # Phrases that name a licence, with their labels.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -43,8 +43,11 @@ _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def spaced_words(text: Column) -> Column:
-    """The words of a text with a space on either side of each; A-Z counts as a-z."""
-    words = F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), _BETWEEN_WORDS, "  "))
+    """The words of a text with a space on either side of each; A-Z counts as a-z. Other
+    letters may change case too, which no phrase or template can tell: the Kelvin sign, the only
+    one whose small letter is in a-z, is replaced before."""
+    lowered = F.lower(F.replace(text, F.lit("\u212a"), F.lit("\u0138")))
+    words = F.trim(F.regexp_replace(lowered, _BETWEEN_WORDS, "  "))
     return F.when(words == "", "").otherwise(F.concat(F.lit(" "), words, F.lit(" ")))
 
 
@@ -66,8 +69,9 @@ def _phrase_places(spaced: Column, phrase: str) -> Column:
 
 
 def _word_order(texts: DataFrame, vocabulary: list[str]) -> dict[str, int]:
-    """Place of every template word in the global order: by the number of texts that have it."""
-    counts = {r["word"]: r["count"] for r in texts.select(F.explode("known").alias("word")).groupBy("word").count().collect()}
+    """Place of every template word in the global order: by how often the corpus has it."""
+    words = texts.select(F.explode(F.split("spaced", " ")).alias("word")).where(F.col("word").isin(vocabulary))
+    counts = {r["word"]: r["count"] for r in words.groupBy("word").count().collect()}
     return {w: place for place, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
 
 
@@ -117,14 +121,14 @@ def scan_licences(
     vocabulary = sorted({w for t in templates.values() for w in t.split()})
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).withColumn(
         "spaced", spaced_words(F.col("text"))
-    ).withColumn("known", F.array_intersect(F.array(*map(F.lit, vocabulary)), F.split(F.trim("spaced"), "  ")))
+    )
     order = _word_order(texts, vocabulary)
     spaced = F.col("spaced")
     first_words = set()
     for template in templates.values():
         ordered, need = _ordered(template, order, percent)
         first_words |= set(ordered[: len(ordered) - need + 1])
-    may_hold = F.arrays_overlap("known", F.array(*map(F.lit, sorted(first_words))))
+    may_hold = reduce(or_, (spaced.contains(w) for w in sorted(first_words, key=order.get)))
     places = F.array_compact(F.array(*(
         F.when(spaced.contains(_spaced(p)), F.struct(F.lit(label).alias("label"), _phrase_places(spaced, p).alias("at")))
         for p, label in phrases.items()
