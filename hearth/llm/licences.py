@@ -128,7 +128,7 @@ def scan_licences(
     for template in templates.values():
         ordered, need = _ordered(template, order, percent)
         first_words |= set(ordered[: len(ordered) - need + 1])
-    may_hold = reduce(or_, (spaced.contains(w) for w in sorted(first_words, key=order.get)))
+    may_hold = reduce(or_, (spaced.contains(f" {w} ") for w in sorted(first_words, key=order.get)))
     places = F.array_compact(F.array(*(
         F.when(spaced.contains(_spaced(p)), F.struct(F.lit(label).alias("label"), _phrase_places(spaced, p).alias("at")))
         for p, label in phrases.items()

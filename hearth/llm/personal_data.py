@@ -155,15 +155,21 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
 
-def redacted(text: Column, kinds: Sequence[Kind] = (*MORE_KINDS, *BASE_KINDS)) -> Column:
-    """The text with every span replaced by its kind in brackets, such as ``[EMAIL]``."""
+def redact(docs: DataFrame, text_col: str = "text", kinds: Sequence[Kind] = (*MORE_KINDS, *BASE_KINDS)) -> DataFrame:
+    """The rows with every span of a text replaced by its kind in brackets, such as
+    ``[EMAIL]``; null stays null and every other column stays."""
     for kind in kinds:
+        text = F.col(text_col)
         found, gaps = _pieces(text, kind)
-        put = lambda gap, f, kind=kind: F.concat(
-            gap, F.when(_score(f, gap, kind) >= LEAST_SCORE, f"[{kind.name.upper()}]").otherwise(F.coalesce(f, F.lit("")))
+
+        def put(gap: Column, match: Column) -> Column:
+            mark = F.when(match.isNotNull() & (_score(match, gap, kind) >= LEAST_SCORE), f"[{kind.name.upper()}]")
+            return F.concat(gap, mark.otherwise(F.coalesce(match, F.lit(""))))
+
+        docs = docs.withColumn(
+            text_col, F.when(kind.hint(text), F.array_join(F.zip_with(gaps, found, put), "")).otherwise(text)
         )
-        text = F.when(kind.hint(text), F.array_join(F.zip_with(gaps, found, put), "")).otherwise(text)
-    return text
+    return docs
 
 
 def span_text(spans: Column) -> Column:
