@@ -40,9 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Put the kind of personal data in place of it; ``n_chars`` follows the new text."""
-    return docs.withColumn("text", personal_data.redacted(F.col("text"))).withColumn(
-        "n_chars", F.length("text").cast("bigint")
-    )
+    return personal_data.redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
