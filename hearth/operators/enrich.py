@@ -37,32 +37,12 @@ def join_left_enrich(
     )
 
 
-def join_broadcast_lookup(
-    base: DataFrame,
-    dim: DataFrame,
-    keys: Sequence[str],
-    max_rows: int = 1_000_000,
-    rename: dict[str, str] | None = None,
-    drop: Sequence[str] = LINEAGE_COLUMNS,
-) -> DataFrame:
-    """``join_left_enrich`` that ships ``dim`` to every task when it is proven small.
-
-    The lookup's row count is checked first (one aggregate over the lookup only); above
-    ``max_rows`` the join is left to the planner, which shuffles both sides or broadcasts
-    from measured sizes. A lookup that grows with the data never gets a forced broadcast.
-    """
-    from pyspark.sql.functions import broadcast
-
-    small = dim.limit(max_rows + 1).count() <= max_rows
-    return join_left_enrich(base, broadcast(dim) if small else dim, keys, rename, drop)
-
-
 def attach_group_count(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Put the number of rows sharing each row's key on the row; a NULL key gets NULL.
 
     Counting is a partial/final aggregate (a hot key costs one row per map task) joined
-    back; the count table is broadcast by adaptive execution when it measures small, and a
-    skewed key is split by the skew-join rule otherwise.
+    back; the count table is broadcast by adaptive execution when it measures small. Otherwise
+    the rows of a hot key meet in one task.
     """
     keep = ~F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNotNull()
     counts = df.where(keep).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

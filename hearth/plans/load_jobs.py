@@ -35,7 +35,10 @@ from hearth.sinks.tables import (
     literal_rows,
     read_partitioned,
     refuse_self_overwrite,
+    finish_swap,
+    replace_partition,
     replace_partitions,
+    swap_in,
     stage_external_table,
     write_merge_schema,
     write_partitioned,
@@ -53,8 +56,9 @@ def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def land_bronze(df: DataFrame, path: str, load_date: str) -> None:
-    """Copy rows unchanged under ``load_date=<date>``; a rerun replaces only that date."""
-    replace_partitions(df.withColumn("load_date", F.lit(load_date).cast("date")), path, ["load_date"])
+    """Copy rows unchanged under ``load_date=<date>``; a rerun replaces only that date, and
+    empties it when it has no rows."""
+    replace_partition(df, path, "load_date", load_date)
 
 
 def land_bronze_snapshot(spark, source_dir, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
@@ -105,7 +109,7 @@ def partition_rerun_idempotent(spark, source_dir, load_date=DEFAULT_RELOAD_DATE,
     day = scan_landing(spark, lake.raw_path("document_uploads"), "landing_date", load_date, load_date)
     silver = landing_silver(day, LANDING_KEYS["document_uploads"], as_of_column(as_of))
     for _ in range(2):
-        replace_partitions(silver, target, ["landing_date"])
+        replace_partition(silver, target, "landing_date", load_date)
     return read_partitioned(spark, target, silver.schema).where(
         F.col("landing_date") == F.lit(load_date).cast("date")
     )
@@ -179,9 +183,11 @@ def upsert_partitions(
     per key. Only the partitions the new rows touch are read and rewritten: the merge is
     first written to ``staging`` (so the target is never overwritten by a plan that reads
     it), then swapped in by dynamic partition overwrite. Rerunning the same rows is a
-    no-op. Keys must not move between partitions. ``touched`` may name the partition
+    no-op, and a run that was stopped during the swap is finished from ``staging`` first, so
+    that must be the same folder for every attempt. Keys must not move between partitions. ``touched`` may name the partition
     values up front to save a pass over the new rows."""
     spark = new_rows.sparkSession
+    finish_swap(spark, staging, target, partition_col)
     if touched is None:
         touched = [r[0] for r in new_rows.select(partition_col).distinct().collect()]
     # Only the touched partition folders are listed (partition values print as their
@@ -200,8 +206,7 @@ def upsert_partitions(
         replace_partitions(dedup_latest(new_rows, keys, order_cols), target, [partition_col])
         return
     merged = dedup_latest(existing.unionByName(new_rows), keys, order_cols)
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    replace_partitions(spark.read.schema(merged.schema).parquet(staging), target, [partition_col])
+    swap_in(merged, staging, target, partition_col)
 
 
 @dataclass
@@ -255,7 +260,7 @@ def incremental_load(
     upsert_partitions(
         table.to_silver(landed).withColumn(table.partition_col, table.partition_expr()),
         silver, table.keys, [table.column], table.partition_col,
-        lake.path("staging", f"{table.name}-{load_date}-{uuid.uuid4().hex[:6]}"),
+        lake.path("staging", f"{table.name}-{load_date}"),
         # partitions of the landed rows, gathered while landing (a superset of the Silver
         # rows' partitions; bounded by the partitions one batch spans)
         list(seen.get["touched"]),

@@ -23,14 +23,14 @@ def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int =
     """Partition sizing for a job reading ``input_bytes`` on ``total_cores`` executor cores.
 
     Shuffles start with enough partitions that each holds about ``target_partition_bytes``
-    of the input (never fewer than two per core, at most 100,000); adaptive execution then
+    of the input (never fewer than two per core); adaptive execution then
     coalesces small stages and splits skewed partitions, so the same settings serve the
     small reports and the wide joins of one run. File splits are sized alike. At 100 TB on
-    4,000 cores this gives 100,000 initial shuffle partitions of about 1 GB of input each,
+    4,000 cores this gives about 370,000 initial shuffle partitions,
     of which projection and filtering usually leave a fraction.
     """
     wanted = -(-input_bytes // target_partition_bytes)
-    partitions = int(min(max(wanted, 2 * total_cores), 100_000))
+    partitions = int(max(wanted, 2 * total_cores))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),

@@ -44,8 +44,10 @@ def existing_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> Str
     """Schema of the table at ``path``, or None when nothing is there yet."""
     try:
         return spark.read.format(fmt).load(path).schema
-    except AnalysisException:
-        return None
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def refuse_self_overwrite(df: DataFrame, path: str) -> None:
@@ -113,15 +115,6 @@ def write_partitioned(
     ).format(fmt).save(path)
 
 
-def write_partitioned_table(
-    df: DataFrame, table: str, parts: Sequence[str], fmt: str = "parquet"
-) -> None:
-    """Replace a catalog table's rows and schema, laid out in ``parts`` folders."""
-    df.write.mode("overwrite").option("overwriteSchema", "true").partitionBy(*parts).format(
-        fmt
-    ).saveAsTable(table)
-
-
 def replace_partitions(
     df: DataFrame, path: str, parts: Sequence[str], fmt: str = "parquet"
 ) -> None:
@@ -133,8 +126,37 @@ def replace_partitions(
     ).format(fmt).save(path)
 
 
-def write_append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    df.write.mode("append").format(fmt).save(path)
+def replace_partition(df: DataFrame, path: str, part: str, value: str) -> None:
+    """Replace the one partition ``part=value`` by ``df``, also when ``df`` has no rows."""
+    folder = f"{path}/{part}={value}"
+    refuse_self_overwrite(df, folder)
+    df.drop(part).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+
+def _file_system(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def finish_swap(spark: SparkSession, staging: str, target: str, part: str) -> None:
+    """Swap in a merge that a stopped run completed in ``staging``.
+
+    Overwriting a partition deletes the old folder before the new one takes its place, so a
+    stop in between leaves the rows in ``staging`` alone. Call this before reading ``target``.
+    """
+    files, done = _file_system(spark, f"{staging}/_SUCCESS")
+    if files.exists(done):
+        replace_partitions(spark.read.parquet(staging), target, [part])
+
+
+def swap_in(merged: DataFrame, staging: str, target: str, part: str) -> None:
+    """Write a merge that may read ``target`` to ``staging``, replace the partitions it holds
+    from there, and remove what was staged."""
+    spark = merged.sparkSession
+    merged.write.mode("overwrite").parquet(staging)
+    replace_partitions(spark.read.schema(merged.schema).parquet(staging), target, [part])
+    files, staged = _file_system(spark, staging)
+    files.delete(staged, True)
 
 
 def read_partitioned(

@@ -125,12 +125,14 @@ def fetch_with_retry(
     attempts: int = 3,
     base_delay: float = 1.0,
 ) -> str:
-    """Request one page, retrying retryable failures with a doubling delay that starts
-    afresh for every page; the last failure is raised."""
+    """Request one page, retrying retryable failures and unreadable bodies with a doubling
+    delay that starts afresh for every page; the last failure is raised."""
     delay = base_delay
     for attempt in range(1, attempts + 1):
         try:
-            return transport(endpoint, page, page_size)
+            body = transport(endpoint, page, page_size)
+            _page_flags(body)
+            return body
         except RetryableError:
             if attempt == attempts:
                 raise
@@ -140,12 +142,13 @@ def fetch_with_retry(
 
 
 def _page_flags(body: str) -> tuple[bool, bool]:
-    """(has records, has a next page) of a response body."""
+    """(has records, has a next page) of a response body. A body that isn't a JSON object was
+    cut short or replaced on the way, and says nothing about the pages after it."""
     try:
         doc = json.loads(body)
         return bool(doc.get("items")), bool(doc.get("next"))
-    except (ValueError, AttributeError):
-        return False, False
+    except (TypeError, ValueError, AttributeError) as err:
+        raise RetryableError(f"unreadable page body: {str(body)[:80]!r}") from err
 
 
 try:

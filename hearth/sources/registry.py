@@ -8,12 +8,21 @@ from pyspark.sql.types import StructType
 from hearth.sources import files, warehouse
 
 
+def _kept(read: files.QuarantinedRead, config: dict) -> DataFrame:
+    """The well-formed rows, once the malformed lines are stored or known to be none."""
+    if config.get("quarantine"):
+        read.quarantine.write.mode("append").parquet(config["quarantine"])
+    elif not read.quarantine.isEmpty():
+        raise ValueError(f"malformed lines in {config['path']}; name a quarantine folder to keep them")
+    return read.rows
+
+
 def read_source(spark: SparkSession, source_type: str, config: dict) -> DataFrame:
     """Read a source described by ``source_type`` and its ``config``:
 
     - ``parquet`` / ``landing``: ``path`` (+ optional ``from_date``, ``to_date``, ``date_col``)
-    - ``csv`` / ``json``: ``path`` and ``schema`` (DDL); malformed lines are dropped here,
-      use ``files.scan_csv`` / ``scan_json`` directly to keep the quarantine
+    - ``csv`` / ``json``: ``path`` and ``schema`` (DDL), and ``quarantine``, a folder to which
+      malformed lines are appended; without it a malformed line is an error
     - ``jdbc``: ``url``, ``table`` or ``query``, ``properties``, optional
       ``partition_column``, ``bounds`` and ``num_partitions``
     - ``table``: catalog ``name``
@@ -25,9 +34,9 @@ def read_source(spark: SparkSession, source_type: str, config: dict) -> DataFram
             config.get("from_date"), config.get("to_date"),
         ) if kind == "landing" else spark.read.parquet(config["path"])
     if kind == "csv":
-        return files.scan_csv(spark, config["path"], StructType.fromDDL(config["schema"])).rows
+        return _kept(files.scan_csv(spark, config["path"], StructType.fromDDL(config["schema"])), config)
     if kind == "json":
-        return files.scan_json(spark, config["path"], StructType.fromDDL(config["schema"])).rows
+        return _kept(files.scan_json(spark, config["path"], StructType.fromDDL(config["schema"])), config)
     if kind == "jdbc":
         bounds = tuple(config["bounds"]) if config.get("bounds") else None
         if "query" in config:

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from hearth.functions.parse import as_timestamp
 from hearth.operators.dedup import dedup_latest
 from hearth.plans.silver import landing_silver
-from hearth.sinks.tables import VersionedTable, replace_partitions
+from hearth.sinks.tables import VersionedTable, finish_swap, replace_partitions, swap_in
 
 BLOCK_COLUMN = "key_block"
 
@@ -40,10 +40,11 @@ def merge_into_blocks(
     order_cols: list[str],
     block: Callable[[], Column],
     staging: str,
-) -> DataFrame:
+) -> None:
     """Upsert ``incoming`` (one row per key) into the block-partitioned table at ``target``,
-    keeping the newest row per key. Returns the rows the incoming keys had before (the
-    versions they replace), read from the touched blocks only."""
+    keeping the newest row per key. ``staging`` belongs to this batch: a run that was stopped
+    while blocks were swapped is finished from there first."""
+    finish_swap(spark, f"{staging}/merged", target, BLOCK_COLUMN)
     staged_in = incoming.withColumn(BLOCK_COLUMN, block())
     staged_in.write.mode("overwrite").parquet(f"{staging}/incoming")
     batch = spark.read.schema(staged_in.schema).parquet(f"{staging}/incoming")
@@ -59,14 +60,9 @@ def merge_into_blocks(
         fresh = True
     if fresh:
         replace_partitions(batch, target, [BLOCK_COLUMN])
-        return incoming.limit(0)
-    before = current.join(batch.select(*keys), on=keys, how="left_semi")
+        return
     merged = dedup_latest(current.unionByName(batch), keys, order_cols)
-    merged.write.mode("overwrite").parquet(f"{staging}/merged")
-    # keep the replaced versions readable after the target blocks are swapped
-    before.write.mode("overwrite").parquet(f"{staging}/before")
-    replace_partitions(spark.read.schema(schema).parquet(f"{staging}/merged"), target, [BLOCK_COLUMN])
-    return spark.read.schema(schema).parquet(f"{staging}/before").drop(BLOCK_COLUMN)
+    swap_in(merged, f"{staging}/merged", target, BLOCK_COLUMN)
 
 
 def stream_landing_to_silver(

@@ -182,17 +182,6 @@ def test_config_load_skips_disabled_and_checks_schema(spark, sf001):
     assert log.rows_rejected == raw.where("tenancy_id IS NULL").count()
 
 
-def test_broadcast_lookup_only_when_small(spark):
-    from hearth.operators.enrich import join_broadcast_lookup
-
-    base = spark.range(100).withColumnRenamed("id", "k")
-    dim = spark.range(10).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
-    small = join_broadcast_lookup(base, dim, ["k"], max_rows=10)
-    big = join_broadcast_lookup(base, dim, ["k"], max_rows=5)
-    assert small.count() == big.count() == 100
-    assert small.where("v IS NOT NULL").count() == big.where("v IS NOT NULL").count() == 10
-
-
 def test_incremental_batches_equal_one_full_load(spark, scratch):
     import datetime as dt
 
@@ -225,3 +214,67 @@ def test_command_line_finds_jobs():
     assert find_job("landing_freshness") is reports.landing_freshness
     with pytest.raises(SystemExit):
         find_job("upsert_partitions")
+
+
+def test_unreadable_page_is_retried_then_fails():
+    from hearth.sources.api import fetch_with_retry
+
+    asked = []
+
+    def cut_short(endpoint, page, page_size):
+        asked.append(page)
+        return '{"items": [{"tenant_id": 1}' if len(asked) < 3 else '{"items": [], "next": false}'
+
+    assert fetch_with_retry(cut_short, "tenants", 2, 10, attempts=3, base_delay=0) == '{"items": [], "next": false}'
+    asked.clear()
+    with pytest.raises(RetryableError):
+        fetch_with_retry(cut_short, "tenants", 2, 10, attempts=2, base_delay=0)
+
+
+def test_empty_rerun_empties_its_date(spark, scratch):
+    from hearth.plans.load_jobs import land_bronze
+
+    rows = spark.range(5)
+    for date in ("2024-01-01", "2024-01-02"):
+        land_bronze(rows, f"{scratch}/bronze", date)
+    land_bronze(rows.limit(0), f"{scratch}/bronze", "2024-01-01")
+    left = spark.read.parquet(f"{scratch}/bronze").groupBy("load_date").count().collect()
+    assert [(str(r["load_date"]), r["count"]) for r in left] == [("2024-01-02", 5)]
+
+
+def test_stop_during_swap_loses_no_rows(spark, scratch):
+    import shutil
+
+    from hearth.plans.load_jobs import upsert_partitions
+    from hearth.streaming.landing import merge_into_blocks
+
+    old = spark.range(9).selectExpr("id", "0 AS v", "0 AS p")
+    new = spark.range(8, 10).selectExpr("id", "1 AS v", "0 AS p")
+    merged = old.where("id < 8").unionByName(new)
+    for name in ("table", "stream"):
+        target, staging = f"{scratch}/{name}", f"{scratch}/staging-{name}"
+        part = "p" if name == "table" else "key_block"
+        block = lambda: F.lit(0).cast("bigint")
+        laid = (lambda df: df) if name == "table" else (lambda df: df.withColumn("key_block", block()))
+        replace_partitions(laid(old), target, [part])
+        # The stop: the merge is staged and the old partition deleted, nothing else.
+        laid(merged).write.parquet(staging if name == "table" else f"{staging}/merged")
+        shutil.rmtree(f"{target}/{part}=0")
+        if name == "table":
+            upsert_partitions(new, target, ["id"], ["v"], "p", staging)
+        else:
+            merge_into_blocks(spark, new, target, ["id"], ["v"], block, staging)
+        assert spark.read.parquet(target).count() == 10
+
+
+def test_read_source_keeps_malformed_lines(spark, scratch):
+    from hearth.sources.registry import read_source
+
+    os.makedirs(f"{scratch}/json")
+    with open(f"{scratch}/json/a.json", "w") as f:
+        f.write('{"a": 1}\n{"a": \n{"a": 2}\n')  # made up, the second line is cut short
+    config = {"path": f"{scratch}/json", "schema": "a int"}
+    with pytest.raises(ValueError):
+        read_source(spark, "json", config)
+    kept = read_source(spark, "json", {**config, "quarantine": f"{scratch}/bad"})
+    assert kept.count() == 2 and spark.read.parquet(f"{scratch}/bad").count() == 1
