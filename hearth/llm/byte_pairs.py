@@ -30,8 +30,8 @@ _SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 # Remembered chunks and moves per Python worker; beyond these the memory starts anew.
-MAX_CHUNKS = 400_000
-MAX_MOVES = 400_000
+MAX_CHUNKS = 250_000
+MAX_MOVES = 250_000
 # Tokens decoded between two yields.
 DECODE_TOKENS = 65_536
 

@@ -25,7 +25,7 @@ from hearth.llm.words import SPACED, hashed_words, ngrams
 from hearth.session import new_run_dir
 
 # N-grams gathered in a task before they are dealt out, and documents numbered with them.
-BATCH_NGRAMS = 4_000_000
+BATCH_NGRAMS = 1_000_000
 BATCH_DOCS = 60_000
 # Columns of the overlap count held at once, and documents per block of a large group.
 OVERLAP_COLUMNS = 4096

@@ -28,7 +28,7 @@ _WORD = re.compile(r"[^\s.,;:!?\"()]+")
 _REPEATS = 3
 _LEVEL = 12
 # Words remembered per Python worker.
-MAX_WORDS = 400_000
+MAX_WORDS = 250_000
 # A toxic dictionary word occurs in this many toxic documents, and this much more often there.
 LEAST_DOCS = 3
 LEAST_RATIO = 10
