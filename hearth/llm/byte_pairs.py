@@ -160,10 +160,11 @@ class _Chunks(dict):
         self.transducer = transducer
 
     def __missing__(self, chunk: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.transducer.split.findall(chunk):
-            ids += self.transducer.encode_piece(piece.encode())
-        packed = array("i", ids).tobytes()
+        pieces = self.transducer.split.findall(chunk)
+        if len(pieces) == 1:
+            packed = array("i", self.transducer.encode_piece(chunk.encode())).tobytes()
+        else:  # a word with marks around it is mostly known without them
+            packed = b"".join([self[piece] for piece in pieces])
         if len(chunk) < 64:
             if len(self) >= MAX_CHUNKS:
                 self.clear()
