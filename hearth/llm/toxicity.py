@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from hearth.llm.labelled import labelled_sample, logistic_fit
 
 _WORD = re.compile(r"[^\s.,;:!?\"()]+")
-# zstandard stores very short input as it is, so a window holds its word several times.
-_REPEATS = 3
+# Every byte is written as two. A word that a dictionary knows costs one match, however long it
+# is, and any other word costs more the longer it is written: short words tell apart better.
+_TWICE = [bytes((b, (167 * b + 13) % 256)) for b in range(256)]
 _LEVEL = 12
 # Words remembered per Python worker.
 MAX_WORDS = 250_000
@@ -41,8 +42,12 @@ def words_of(text: str) -> set[str]:
     return set(_WORD.findall(text.lower()))
 
 
+def _written(text: str) -> bytes:
+    return b"".join(map(_TWICE.__getitem__, text.encode()))
+
+
 def _compressor(content: str) -> zstandard.ZstdCompressor:
-    dictionary = zstandard.ZstdCompressionDict(content.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(_written(content), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(level=_LEVEL)
     return zstandard.ZstdCompressor(
         level=_LEVEL, dict_data=dictionary, write_content_size=False, write_checksum=False, write_dict_id=False
@@ -69,7 +74,7 @@ class Scorer(dict):
         self.toxic, self.ordinary = _compressor(model.toxic), _compressor(model.ordinary)
 
     def lengths(self, word: str) -> tuple[int, int, int]:
-        window = (" " + (word + " ") * _REPEATS).encode()
+        window = _written(f" {word} ")
         return min(len(word), 12), len(self.toxic.compress(window)), len(self.ordinary.compress(window))
 
     def __missing__(self, word: str) -> float:
