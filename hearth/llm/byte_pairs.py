@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-# Remembered chunks and moves per Python worker; beyond these the memory starts anew.
+# Remembered chunks and moves per task; beyond these the memory starts anew.
 MAX_CHUNKS = 250_000
 MAX_MOVES = 250_000
 # Tokens decoded between two yields.
@@ -151,6 +151,11 @@ class MergeTransducer:
         """Token ids of a whole text."""
         return np.frombuffer(b"".join(map(self.chunks.__getitem__, _CHUNK.findall(text))), np.int32)
 
+    def forget(self) -> None:
+        """Free the chunks and moves remembered from earlier texts."""
+        self.chunks.clear()
+        self.moves.clear()
+
 
 class _Chunks(dict):
     """Packed token ids of the chunks seen so far; a missing chunk is encoded on the way."""
@@ -176,7 +181,7 @@ _compiled: dict[tuple[int, str], MergeTransducer] = {}
 
 
 def _transducer(tokens: list[bytes], pattern: str) -> MergeTransducer:
-    """The worker's transducer for a vocabulary; a worker that is reused keeps it."""
+    """The worker's transducer for a vocabulary; a worker that is reused keeps its tables."""
     key = hash(tuple(tokens)), pattern
     if key not in _compiled:
         _compiled.clear()
@@ -223,6 +228,8 @@ def encoder(ranks_path: str, pattern: str = SPLIT_PATTERN):
             parts = [transducer.encode(text.as_py() or "") for text in texts]
             offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *parts])))
+        # Spark keeps the worker for later stages, which need the memory.
+        transducer.forget()
 
     return encode
 
