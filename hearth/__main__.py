@@ -1,16 +1,19 @@
 """Run one job from the command line.
 
-    python -m hearth JOB SOURCE_DIR [--as-of TIMESTAMP] [--output PATH] [--master URL]
+    python -m hearth JOB SOURCE_DIR [--as-of TIMESTAMP] [--lake ROOT] [--output PATH] [--master URL]
 
 JOB is a job function of ``hearth.plans`` (for example ``gold_property_360``,
-``daily_refresh`` or ``reconciliation_report``); SOURCE_DIR holds the raw extracts. The
-result is written as Parquet to PATH when given, otherwise its row count is printed.
-Working tables go below the session's ``spark.checkpoint.dir``.
+``daily_refresh`` or ``reconciliation_report``); SOURCE_DIR holds the raw extracts. The run
+time is now (UTC) unless TIMESTAMP is given. Tables, marks and logs are kept in ROOT, where the
+next run finds them; without it they go to a new folder below the session's
+``spark.checkpoint.dir``. The result is written as Parquet to PATH when given, otherwise its
+row count is printed.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
 import inspect
 
@@ -41,15 +44,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job")
     parser.add_argument("source_dir")
     parser.add_argument("--as-of", dest="as_of")
+    parser.add_argument("--lake")
     parser.add_argument("--output")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
 
+    from hearth.plans.layout import LAKE_SETTING
     from hearth.session import build_session
 
     job = find_job(args.job)
     spark = build_session(args.master, f"hearth-{args.job}")
-    kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(job).parameters else {}
+    if args.lake:
+        spark.conf.set(LAKE_SETTING, args.lake)
+    as_of = args.as_of or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    kwargs = {"as_of": as_of} if "as_of" in inspect.signature(job).parameters else {}
     result = job(spark, args.source_dir, **kwargs)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

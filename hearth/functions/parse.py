@@ -42,12 +42,19 @@ def json_bool(c: ColumnOrName) -> Column:
     return F.when(raw == "true", F.lit(True)).when(raw == "false", F.lit(False))
 
 
+def _utc_of(instant: Column) -> Column:
+    """An instant as UTC wall-clock time, counted from the epoch: local times of the session's
+    zone would be ambiguous in the hour that clocks are set back."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def utc_wall_time(c: ColumnOrName) -> Column:
-    """ISO-8601 text (with or without an offset) as a UTC wall-clock ``timestamp_ntz``."""
-    instant = F.try_to_timestamp(_col(c))
-    return F.convert_timezone(
-        F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz")
-    )
+    """ISO-8601 text as a UTC wall-clock ``timestamp_ntz``, whatever the session's time zone;
+    text without an offset is UTC."""
+    text = _col(c)
+    has_offset = text.rlike(r":\d\d.*[A-Za-z+-]")
+    return F.when(has_offset, _utc_of(F.try_to_timestamp(text))).otherwise(text.try_cast("timestamp_ntz"))
 
 
 def as_timestamp(value: dt.datetime | dt.date | str | None) -> Column:
@@ -56,9 +63,7 @@ def as_timestamp(value: dt.datetime | dt.date | str | None) -> Column:
     ``None`` means the query's start time, read once per query.
     """
     if value is None:
-        return F.convert_timezone(
-            F.current_timezone(), F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz")
-        )
+        return _utc_of(F.current_timestamp())
     if isinstance(value, dt.datetime):
         text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     elif isinstance(value, dt.date):

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearth.session import new_run_dir
 
+# Session setting that names the root folder of a lasting lakehouse.
+LAKE_SETTING = "spark.hearth.lake"
+
 # Run time of the daily batch that the packaged jobs reproduce when no as-of is given: the
 # source snapshot's API pages were fetched on 2025-01-06 and the refresh runs at 09:00 UTC.
 DEFAULT_AS_OF = "2025-01-06 09:00:00"
@@ -104,8 +107,11 @@ class Lakehouse:
 
     @classmethod
     def for_run(cls, spark: SparkSession, raw_dir: str, job: str) -> "Lakehouse":
-        """A lakehouse in a fresh folder below the session's shared folder."""
-        return cls(spark, raw_dir.rstrip("/"), new_run_dir(spark, job))
+        """The lasting lakehouse that the session names in ``spark.hearth.lake``, with the
+        tables, marks and logs of earlier runs; without that setting, one in a fresh folder
+        below the session's shared folder."""
+        root = spark.conf.get(LAKE_SETTING, None)
+        return cls(spark, raw_dir.rstrip("/"), root.rstrip("/") if root else new_run_dir(spark, job))
 
     def raw_path(self, source: str) -> str:
         return f"{self.raw_dir}/{source}.parquet"
