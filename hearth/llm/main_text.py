@@ -1,8 +1,10 @@
 """Main text of web pages by composite text density.
 
 Every element of a page gets its characters per tag, adjusted for how much of them is link
-text. The element whose children's densities sum highest holds the article; the lowest density
-on its path to the body is the threshold under which link-heavy parts of it are dropped.
+text. The element whose children's densities sum highest is the core of the article. The article
+is the element that encloses the core as article, main or the parent of sections; on pages
+without one it is everything from the first to the last part that is as dense as the threshold,
+the lowest density from the core up to the body. Link-heavy parts under it are dropped.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 # An opening tag ends these elements if they are still open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = set("body article main section div table ul ol dl blockquote".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # First or last parts of class, id and role names that mark something else than the article.
 ASIDE_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
@@ -158,6 +161,57 @@ class _Page:
         return chars / tags * math.log(max(plain, 1)) / math.log(max(base, 2))
 
 
+def _enclosing(page: _Page, path: list[int]) -> int | None:
+    """The whole that the first element of a path to the body is a part of, if its tags tell."""
+    for tag in ("article", "main"):
+        found = [i for i in path if page.tag[i] == tag]
+        if found:
+            return found[-1]
+    sections = [i for i in path if page.tag[i] == "section"]
+    return page.parent[sections[-1]] if sections else None
+
+
+def _article_texts(page: _Page) -> list[tuple[int, int, str]]:
+    """The texts of a page that belong to its article."""
+    n, parent = len(page.tag), page.parent
+    densities = [page.density(i) for i in range(n)]
+    sums, parts = [0.0] * n, [0] * n
+    for i in range(1, n):
+        sums[parent[i]] += densities[i]
+        parts[parent[i]] += densities[i] > 0
+    core = max((i for i in range(n) if i == 0 or page.tag[i] in HOLDERS), key=lambda i: (sums[i], -i))
+    path = [core]
+    while path[-1] > 0:
+        path.append(parent[path[-1]])
+    below = next((k for k, i in enumerate(path) if page.tag[i] == "body"), len(path) - 1) + 1
+    threshold = min((densities[i] for i in path[:below] if densities[i]), default=0.0)
+    whole = _enclosing(page, path)
+    # On a page of nothing but text the body is as dense as its parts, and parts a little under
+    # the average would miss the threshold. They pass if they are as dense as a paragraph.
+    enough = min(threshold, sums[core] / max(parts[core], 1))
+
+    on_path = set(path)
+    inside, dropped, heading = [False] * n, [False] * n, [0] * n
+    for i in range(n):
+        up, linked = max(parent[i], 0), 2 * page.link_chars[i] > page.chars[i]
+        sparse = linked and page.tag[i] in HOLDERS and densities[i] < threshold
+        dropped[i] = dropped[up] or (sparse and i not in on_path)
+        dense = whole is None and i not in on_path and not linked and densities[i] >= enough > 0
+        inside[i] = i == (core if whole is None else whole) or inside[up] or dense
+        heading[i] = i if page.tag[i] in HEADINGS and not linked else heading[up]
+    texts = [t for t in page.texts if not dropped[t[0]]]
+    kept = [k for k, (i, _, text) in enumerate(texts) if inside[i] and not text.isspace()]
+    if not kept:
+        return []
+    # The headline can stand ahead of the element that holds the text.
+    first, levels = kept[0], [page.tag[heading[i]] for i, _, _ in texts]
+    if "h1" not in levels[first : kept[-1] + 1]:
+        first = next((k for k in range(first - 1, -1, -1) if levels[k] == "h1"), first)
+    while first and (levels[first - 1] in HEADINGS or texts[first - 1][2].isspace()):
+        first -= 1
+    return texts[first : kept[-1] + 1]
+
+
 def main_text(source: str | None) -> str:
     """The article of an HTML page: blocks in page order, joined by an empty line.
 
@@ -165,24 +219,9 @@ def main_text(source: str | None) -> str:
     left out. Character references are decoded and white space inside a block is one space. A
     null, empty or textless page gives an empty string; plain text comes back as one block.
     """
-    page = _Page(source or "")
-    densities = [page.density(i) for i in range(len(page.tag))]
-    sums = [0.0] * len(densities)
-    for i in range(1, len(densities)):
-        sums[page.parent[i]] += densities[i]
-    best = max((i for i in range(len(sums)) if i == 0 or page.tag[i] in HOLDERS), key=lambda i: (sums[i], -i))
-    threshold, up = densities[best], best
-    while up > 0 and page.tag[up] != "body":
-        up = page.parent[up]
-        threshold = min(threshold, densities[up] or threshold)
-    inside = [False] * len(densities)
-    for i in range(len(densities)):
-        links = page.tag[i] in HOLDERS and 2 * page.link_chars[i] > page.chars[i] and densities[i] < threshold
-        inside[i] = i == best or (i > best and inside[page.parent[i]] and not links)
     blocks: dict[int, list[str]] = {}
-    for i, block, text in page.texts:
-        if inside[i]:
-            blocks.setdefault(block, []).append(text)
+    for _, block, text in _article_texts(_Page(source or "")):
+        blocks.setdefault(block, []).append(text)
     joined = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n\n".join(text for text in joined if text)
 

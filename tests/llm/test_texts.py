@@ -91,6 +91,19 @@ def test_main_text_leaves_the_rest_out():
     assert main_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_main_text_keeps_all_parts_of_an_article():
+    links = "<div><a href=a>One</a> <a href=b>Two</a> <a href=c>Three</a></div>"
+    parts = ["\n\n".join([f"Part {i}"] + [f"Text {i}{j}" + " plain words" * (15 + 5 * i) for j in range(5)]) for i in range(3)]
+    held = ["".join(f"<p>{b}</p>" if b[0] == "T" else f"<h2>{b}</h2>" for b in p.split("\n\n")) for p in parts]
+    whole = "\n\n".join(["Headline", *parts])
+    for outer, inner in (("article", "section"), ("article", "div"), ("main", "div"), ("div", "section"), ("div", "div")):
+        nested = "".join(f"<{inner}>{h}</{inner}>" for h in held)
+        page = f"<body>{links}<{outer}><h1>Headline</h1>{nested}</{outer}>{links}<div>&copy; us</div></body>"
+        assert main_text.main_text(page) == whole, (outer, inner)
+    one = f"<body>{links}<article><h1>Headline</h1><div>{held[0]}</div></article>{links}</body>"
+    assert main_text.main_text(one) == "Headline\n\n" + parts[0]
+
+
 def test_url_rules_and_models(spark):
     rules = (url_filter.Rule("net", "/", "block"), url_filter.Rule("good.net", "/en/", "allow"))
     urls = ["http://WWW.good.net/en/x?q", "http://good.net", "https://a.net/#f", "nothing", None, "x://good.net/en"]
