@@ -1,7 +1,8 @@
 """Licence notices in text: fixed phrases, and an exact containment join with notice templates.
 
-Templates and text blocks (lines) are word sets. Template words have a global order, rarest in
-the corpus first. A block can only hold enough of a template if it has one of the template's
+Templates and text blocks are word sets. A block is a line with as many words after it as the
+longest template has, so that it holds any notice that begins in the line, however it is
+wrapped. Template words have a global order, rarest in the corpus first. A block can only hold enough of a template if it has one of the template's
 first words (prefix filter), has enough template words at all (length filter), and enough of
 both are left from the first common word on (positional filter); what passes is counted in
 full. Only SQL expressions; the templates are a short fixed list, so they travel in the plan.
@@ -39,6 +40,9 @@ TEMPLATES = {
 # Share of a template's words, in per cent, that a block must hold.
 CONTAINMENT = 90
 
+# Stands in for a line that isn't joined with its neighbours.
+_CLOSED = "\uffff"
+
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -81,28 +85,73 @@ def _ordered(template: str, order: Mapping[str, int], percent: int) -> tuple[lis
     return words, -(-len(words) * percent // 100)
 
 
-def _containments(lines: Column, templates: Mapping[str, str], order: Mapping[str, int], percent: int) -> Column:
-    """Label and largest containment of each template that some line holds enough of. Of two
+def _joined_lines(text: Column, n_words: int) -> Column:
+    """Each line of a text with the ``n_words`` words after it."""
+    between = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+    pattern = rf"(?dm)^(?=([^\n]*+(?:[{between}]++[^{between}{_CLOSED}]++){{0,{n_words}}}+))"
+    return F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+
+
+def _families(templates: Mapping[str, str]) -> list[list[str]]:
+    """Labels of the templates; those that one word turns into each other are together."""
+    words, families = {label: set(t.split()) for label, t in templates.items()}, []
+    for label in templates:
+        near = [f for f in families if any(max(len(words[label] - words[o]), len(words[o] - words[label])) <= 1 for o in f)]
+        families = [f for f in families if f not in near] + [[*(o for f in near for o in f), label]]
+    return families
+
+
+def _containments(text: Column, spaced: Column, templates: Mapping[str, str], order: Mapping[str, int], percent: int) -> Column:
+    """Label and largest containment of each template that some block holds enough of. Of two
     such templates, one within the other, only the larger counts."""
-    vocabulary = F.array(*(F.lit(w) for w in sorted(order, key=order.get)))
-    # Template words of each line, in global order.
-    blocks = F.transform(lines, lambda line: F.array_intersect(vocabulary, F.split(F.trim(spaced_words(line)), " +")))
-    found = []
-    for label, template in templates.items():
-        ordered, need = _ordered(template, order, percent)
-        whole, prefix = F.array(*map(F.lit, ordered)), F.array(*map(F.lit, ordered[: len(ordered) - need + 1]))
-
-        def fits(block: Column) -> Column:
-            common = F.get(F.array_intersect(prefix, block), 0)
-            left = F.least(len(ordered) - F.array_position(whole, common), F.size(block) - F.array_position(block, common)) + 1
-            return (F.size(block) >= need) & common.isNotNull() & (left >= need)
-
-        shared = F.array_max(F.transform(F.filter(blocks, fits), lambda b: F.size(F.array_intersect(b, whole))))
-        found.append(F.when(shared >= need, F.struct(F.lit(label).alias("label"), (shared / len(ordered)).alias("share"))))
+    array_of = lambda words: F.split(F.lit(" ".join(words)), " ")
+    vocabulary = array_of(sorted(order, key=order.get))
+    longest = max(len(t.split()) for t in templates.values())
+    none = F.array().cast("array<struct<label:string,share:double>>")
+    ordered = {label: _ordered(template, order, percent) for label, template in templates.items()}
+    prefixes = {label: words[: len(words) - need + 1] for label, (words, need) in ordered.items()}
+
+    def template_words(block: Column) -> Column:
+        """Template words of a block, in global order."""
+        return F.array_intersect(vocabulary, F.split(F.trim(spaced_words(block)), " +"))
+
+    def shared(block: Column, label: str) -> Column:
+        """Number of a template's words in a block, or null if they aren't enough."""
+        words, need = ordered[label]
+        whole, prefix = array_of(words), array_of(prefixes[label])
+        common = F.get(F.array_intersect(prefix, block), 0)
+        left = F.least(len(words) - F.array_position(whole, common), F.size(block) - F.array_position(block, common)) + 1
+        n = F.size(F.array_intersect(block, whole))
+        return F.when((F.size(block) >= need) & common.isNotNull() & (left >= need) & (n >= need), n)
+
+    def notices(blocks: Column, labels: list[str]) -> Column:
+        found = []
+        for label in labels:
+            share = F.array_max(F.transform(blocks, lambda block: shared(block, label))) / len(ordered[label][0])
+            found.append(F.when(share.isNotNull(), F.struct(F.lit(label).alias("label"), share.alias("share"))))
+        return F.array_compact(F.array(*found))
+
+    def found_in_text(labels: list[str], alike: bool) -> Column:
+        open_text, alone = text, F.array().cast("array<array<string>>")
+        if alike:
+            # A word of a neighbouring line must not turn one notice into another, so lines that
+            # hold a whole notice of the family count by themselves.
+            lines = F.split(text, "\n")
+            holds = lambda block: reduce(or_, (shared(block, label).isNotNull() for label in labels))
+            closed = F.transform(lines, lambda line: F.when(F.exists(F.array(template_words(line)), holds), _CLOSED).otherwise(line))
+            open_text, alone = F.array_join(closed, "\n"), F.transform(lines, template_words)
+        blocks = F.concat(alone, F.transform(_joined_lines(open_text, longest), template_words))
+        first_words = sorted({w for label in labels for w in prefixes[label]}, key=order.get)
+        may_hold = reduce(or_, (spaced.contains(f" {w} ") for w in first_words))
+        return F.when(may_hold, F.transform(F.array(blocks), lambda all_: notices(all_, labels))[0]).otherwise(none)
+
+    families = _families(templates)
+    single = [f[0] for f in families if len(f) == 1]
+    parts = [found_in_text(f, True) for f in families if len(f) > 1] + ([found_in_text(single, False)] if single else [])
     within = {a: [b for b in templates if set(templates[a].split()) < set(templates[b].split())] for a in templates}
     larger = F.create_map(*(x for a, bs in within.items() for x in (F.lit(a), F.array(*map(F.lit, bs)).cast("array<string>"))))
     return F.transform(
-        F.array(F.array_compact(F.array(*found))),
+        F.array(F.concat(*parts)),
         lambda all_: F.filter(all_, lambda n: ~F.arrays_overlap(F.element_at(larger, n["label"]), F.transform(all_, lambda m: m["label"]))),
     )[0]
 
@@ -116,7 +165,7 @@ def scan_licences(
     Returns one row per row of ``docs``: the id column, ``n_words``, ``places`` (for each phrase
     found its label, ``n`` places and the word positions ``first`` and ``last``, from 0) and
     ``notices`` (for each template found its label and ``share``, the largest share of its words
-    in one line). A null or empty text has no words and empty lists; other columns aren't read.
+    in one block). A null or empty text has no words and empty lists; other columns aren't read.
     """
     vocabulary = sorted({w for t in templates.values() for w in t.split()})
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).withColumn(
@@ -124,20 +173,15 @@ def scan_licences(
     )
     order = _word_order(texts, vocabulary)
     spaced = F.col("spaced")
-    first_words = set()
-    for template in templates.values():
-        ordered, need = _ordered(template, order, percent)
-        first_words |= set(ordered[: len(ordered) - need + 1])
-    may_hold = reduce(or_, (spaced.contains(f" {w} ") for w in sorted(first_words, key=order.get)))
     places = F.array_compact(F.array(*(
         F.when(spaced.contains(_spaced(p)), F.struct(F.lit(label).alias("label"), _phrase_places(spaced, p).alias("at")))
         for p, label in phrases.items()
     )))
-    notices = _containments(F.split("text", "\n"), templates, order, percent)
+    notices = _containments(F.col("text"), spaced, templates, order, percent)
     return texts.select(
         id_col, word_count(spaced).alias("n_words"),
         F.transform(places, lambda p: F.struct(p["label"].alias("label"), p["at"]["n"].alias("n"), p["at"]["first"].alias("first"), p["at"]["last"].alias("last"))).alias("places"),
-        F.when(may_hold, notices).otherwise(F.array().cast("array<struct<label:string,share:double>>")).alias("notices"),
+        notices.alias("notices"),
     )
 
 

@@ -80,6 +80,22 @@ def test_licence_phrases_and_notices(spark):
     assert licences.scan_licences(docs.limit(0)).count() == 0
 
 
+def test_wrapped_licence_notices(spark):
+    texts = {
+        'Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated': ["mit-text"],
+        " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided": ["bsd-text"],
+        "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL": ["mpl-2.0"],
+        "it under the terms of the GNU General Public License as published by\nthe Free Software Foundation; either version 3 of": ["gpl-3.0"],
+        "Redistribution and use\n\nin source and\nbinary forms,\nwith or without\nmodification,\nare permitted": ["bsd-text"],
+        "Il a pris sa part.\nLicensed under CC BY 4.0.\nElle a pris sa part.": ["cc-by-4.0"],
+        "Under the GNU General Public License, version 2.\n3 files": ["gpl-2.0"],
+        "Permission is hereby granted, free of charge.\n" + "other words " * 20 + "\nto any person obtaining a copy of this software": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [n.label for n in r.notices] for r in licences.scan_licences(docs).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_main_text_leaves_the_rest_out():
     page = """<html><head><title>T</title><script>var a="</p>"</script></head><body><header><a href=/>Home</a></header>
     <nav><ul><li><a href=a>A</a><li><a href=b>B</a></ul></nav><div class="cookie-notice">We use cookies</div>
