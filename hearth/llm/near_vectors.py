@@ -124,6 +124,10 @@ def near_vector_groups(
     (whether that is its own). Vectors that are null, empty, zero or hold null or non-finite
     components, and rows with a null group or id, have no links. Vectors of different lengths
     are never compared. Equal vectors are compared once, as one with a number of copies.
+
+    Groups of over ``WHOLE_GROUP`` distinct vectors of one length are searched by bands of their
+    codes, which can miss links: of pairs at cosine 0.98 about 0.15 % in a group of a million
+    vectors and 3.2 % from 70 million on. Smaller groups are compared in full.
     """
     spark, path = vectors.sparkSession, new_run_dir(vectors.sparkSession, "near-vectors")
     rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(group_col).alias("group"), F.col(vector_col).alias("vector"))
