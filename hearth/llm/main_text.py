@@ -19,17 +19,19 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
-_MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_MARKS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title noscript template iframe svg xmp".split())
 # Elements that are never part of an article.
-DROPPED = RAW | set("head nav footer aside form select button dialog menu object canvas".split())
+DROPPED = RAW | set("head nav footer aside select button dialog menu object canvas".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # An opening tag ends these elements if they are still open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-HOLDERS = set("body article main section div table ul ol dl blockquote".split())
+HOLDERS = set("body article main section div form table ul ol dl blockquote".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Elements that are part of an article whatever their names say.
+NEVER_ASIDE = HEADINGS | set("html body article main form".split())
 # First or last parts of class, id and role names that mark something else than the article.
 ASIDE_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
@@ -41,9 +43,12 @@ ASIDE_NAMES = set(
 def _set_aside(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in DROPPED or (tag == "header" and not inside_article):
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
+    if not attributes or tag in NEVER_ASIDE:
         return False
-    for found in _MARKS.findall(attributes):
+    for kind, *found in _MARKS.findall(attributes):
+        # Parts of an article have ids made from their headings, such as "related-work".
+        if kind.lower() == "id" and (inside_article or tag == "section"):
+            continue
         for name in "".join(found).lower().split():
             parts = re.split(r"[-_]+", name)
             if parts[0] not in ("has", "no", "with") and (parts[0] in ASIDE_NAMES or parts[-1] in ASIDE_NAMES):
@@ -134,6 +139,8 @@ class _Page:
                 after = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
                 at = after.end() if after else end
                 continue
+            if tag == "main":  # the names of what holds it tell of the page's layout
+                aside = 0
             if not aside and _set_aside(tag, attributes, bool(article)):
                 aside = len(stack)
             if tag == "a" and not links:
@@ -194,7 +201,8 @@ def _article_texts(page: _Page) -> list[tuple[int, int, str]]:
     inside, dropped, heading = [False] * n, [False] * n, [0] * n
     for i in range(n):
         up, linked = max(parent[i], 0), 2 * page.link_chars[i] > page.chars[i]
-        sparse = linked and page.tag[i] in HOLDERS and densities[i] < threshold
+        # A form can hold the whole page; one that holds fields only has little text.
+        sparse = (linked or page.tag[i] == "form") and page.tag[i] in HOLDERS and densities[i] < threshold
         dropped[i] = dropped[up] or (sparse and i not in on_path)
         dense = whole is None and i not in on_path and not linked and densities[i] >= enough > 0
         inside[i] = i == (core if whole is None else whole) or inside[up] or dense

@@ -120,6 +120,18 @@ def test_main_text_keeps_all_parts_of_an_article():
     assert main_text.main_text(one) == "Headline\n\n" + parts[0]
 
 
+def test_main_text_of_pages_in_a_form_and_parts_with_ordinary_ids():
+    text = "Plain words of an ordinary paragraph. " * 8
+    body = f"<h1>Headline</h1><h2 id=search class=search>Search</h2><p>{text}</p><section id='related-work'><h2>Related work</h2><p>{text}</p></section>"
+    want = "\n\n".join(["Headline", "Search", text.strip(), "Related work", text.strip()])
+    field = "<form class=signup>E-mail <input name=a> <input name=b></form>"
+    for outer in ("form id=aspnetForm", "article", "main", "div"):
+        tag = outer.split()[0]
+        assert main_text.main_text(f"<body><{outer}>{body}{field}</{tag}></body>") == want, outer
+    assert main_text.main_text(f"<body><div class=with-menu-and-sidebar><div class=right-sidebar><main>{body}</main></div></div></body>") == want
+    assert main_text.main_text(f"<body><form><nav><a href=a>A</a></nav><div>{body}</div></form></body>") == want
+
+
 def test_url_rules_and_models(spark):
     rules = (url_filter.Rule("net", "/", "block"), url_filter.Rule("good.net", "/en/", "allow"))
     urls = ["http://WWW.good.net/en/x?q", "http://good.net", "https://a.net/#f", "nothing", None, "x://good.net/en"]
