@@ -21,9 +21,12 @@ LEAST_QUALITY = 0.7
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects. It is trained on the labelled ones
-    among ``docs``, but for the quarter that is held out to measure it."""
+    among ``docs``, but for the quarter that is held out to measure it. If that leaves no label to
+    learn from, nothing tells good from bad and all documents stay."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~labelled.in_fold("doc_id", 4, 2))
     model = quality.train_quality_model(docs, labels)
+    if not model.n_examples:
+        return docs
     return docs.where(quality.quality_score(model)(F.col("text")) >= LEAST_QUALITY)
 
 

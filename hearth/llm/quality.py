@@ -74,7 +74,7 @@ class AttentionModel:
     """Passage encoder, gated attention and scorer, as plain arrays."""
 
     def __init__(self, weights: dict[str, np.ndarray]):
-        self.w = weights
+        self.w, self.n_examples = weights, 0
 
     @classmethod
     def constant(cls, share: float) -> AttentionModel:
@@ -151,10 +151,13 @@ def train_quality_model(
     docs: DataFrame, labels: DataFrame, label_col: str = "quality", limit: int = 6_000, max_chars: int = 50_000,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> AttentionModel:
-    """Train on at most ``limit`` labelled documents of at most ``max_chars`` characters."""
+    """Train on at most ``limit`` labelled documents of at most ``max_chars`` characters. The
+    model's ``n_examples`` is their number; without any, every document scores 0.5."""
     sample = labelled_sample(docs, labels, label_col, limit, max_chars, id_col, text_col).toArrow().combine_chunks()
     texts = pa.chunked_array(sample.column("text")).combine_chunks() if len(sample) else pa.array([], pa.string())
-    return train(texts, sample.column("label").to_numpy().astype(np.float64))
+    model = train(texts, sample.column("label").to_numpy().astype(np.float64))
+    model.n_examples = len(sample)
+    return model
 
 
 def quality_score(model: AttentionModel):

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hearth.llm import byte_pairs, licences, main_text, personal_data, quality, toxicity, url_filter
 from hearth.llm.queries import VOCABULARY
 
@@ -145,6 +146,12 @@ def test_url_rules_and_models(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
 
 
+def test_documents_stay_without_quality_labels(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "Some text."), (2, "other text"), (3, None)], "doc_id long, text string")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)).count() == 3
+
+
 def test_classifiers_on_unseen_texts():
     rng = random.Random(2)
     # Made-up syllable words, with a few marker words or shouted text as the thing to learn.
