@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hearth.sources import files, warehouse
+from hearth.sources import api, files, warehouse
 
 
 def _kept(read: files.QuarantinedRead, config: dict) -> DataFrame:
@@ -26,6 +26,9 @@ def read_source(spark: SparkSession, source_type: str, config: dict) -> DataFram
     - ``jdbc``: ``url``, ``table`` or ``query``, ``properties``, optional
       ``partition_column``, ``bounds`` and ``num_partitions``
     - ``table``: catalog ``name``
+    - ``api``: ``endpoint`` and ``fields`` (pairs of name and kind, see ``api.FIELD_TYPES``),
+      optional ``format``, the name given to ``register_paged_api``, and its ``options``; the
+      rows also have the ``page`` and ``position`` they came from
     """
     kind = source_type.lower()
     if kind in ("parquet", "landing"):
@@ -50,4 +53,7 @@ def read_source(spark: SparkSession, source_type: str, config: dict) -> DataFram
         )
     if kind == "table":
         return spark.table(config["name"])
+    if kind == "api":
+        reader = spark.read.format(config.get("format", "paged_api")).options(**config.get("options", {}))
+        return api.page_records(reader.option("endpoint", config["endpoint"]).load(), config["fields"])
     raise ValueError(f"unknown source type {source_type}")

@@ -15,6 +15,7 @@ from hearth.sinks.tables import (
 )
 from hearth.sources.api import PagedApiDataSource, RetryableError, page_records, register_paged_api
 from hearth.sources.files import scan_csv, scan_json
+from hearth.sources.registry import read_source
 from hearth.sources.warehouse import range_predicates, read_in_ranges
 from hearth.streaming.landing import key_blocks, stream_landing_to_silver
 
@@ -123,6 +124,13 @@ def test_paged_source_reads_every_page_once_with_retries(spark):
     assert latest == {1: "new", 2: "x", 3: "y"}
 
 
+def test_paged_source_by_control_row(spark):
+    fmt = register_paged_api(spark, ListPages(), "listed_pages")
+    config = {"format": fmt, "endpoint": "e", "fields": [["id", "long"], ["v", "string"]], "options": {"baseDelay": 0.01}}
+    rows = read_source(spark, "api", config).collect()
+    assert sorted((r.page, r.position, r.id, r.v) for r in rows) == [(1, 1, 1, "old"), (1, 2, 2, "x"), (2, 1, 3, "y"), (3, 1, 1, "new")]
+
+
 class AlwaysFails:
     def __call__(self, endpoint, page, size):
         raise RetryableError("down")
