@@ -26,7 +26,7 @@ def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int =
     of the input (never fewer than two per core); adaptive execution then
     coalesces small stages and splits skewed partitions, so the same settings serve the
     small reports and the wide joins of one run. File splits are sized alike. At 100 TB on
-    4,000 cores this gives about 370,000 initial shuffle partitions,
+    4,000 cores this gives about 410,000 initial shuffle partitions,
     of which projection and filtering usually leave a fraction.
     """
     wanted = -(-input_bytes // target_partition_bytes)

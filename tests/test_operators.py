@@ -230,7 +230,7 @@ def test_scale_conf_sizes_partitions():
     small = scale_conf(10 << 20, 8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     big = scale_conf(100 << 40, 4000)
-    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert big["spark.sql.shuffle.partitions"] == "409600"
     assert int(scale_conf(1 << 40, 100)["spark.sql.shuffle.partitions"]) == 4096
 
 
