@@ -23,6 +23,8 @@ JOB_MODULES = (
     "hearth.plans.reports",
     "hearth.plans.history_jobs",
     "hearth.plans.load_jobs",
+    "hearth.plans.activity",
+    "hearth.plans.control",
     "hearth.plans.quality_jobs",
     "hearth.plans.reconcile_jobs",
     "hearth.plans.refresh",

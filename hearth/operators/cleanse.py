@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from hearth.operators.dedup import dedup_any, dedup_latest
+
 
 def cleanse_strings(df: DataFrame) -> DataFrame:
     """Trim leading and trailing spaces (U+0020 only) of every top-level string column and
@@ -71,12 +73,14 @@ def cast_columns(df: DataFrame, casts: dict[str, str]) -> DataFrame:
 
 def apply_transform_rules(df: DataFrame, rules: dict) -> DataFrame:
     """Configured rules in a fixed order: ``casts`` ({column: type}), ``filters`` (Spark SQL
-    predicates), ``not_null`` (columns), then ``dedup_keys`` (one arbitrary row per key)."""
+    predicates), ``not_null`` (columns), then ``dedup_keys``: one row per key, the greatest by
+    the columns ``order_by`` if given (NULL lowest), else an arbitrary one."""
     out = cast_columns(df, rules.get("casts", {}))
     for predicate in rules.get("filters", []):
         out = out.where(F.expr(predicate))
     if rules.get("not_null"):
         out = require_not_null(out, rules["not_null"])
     if rules.get("dedup_keys"):
-        out = out.dropDuplicates(list(rules["dedup_keys"]))
+        keys, order = list(rules["dedup_keys"]), rules.get("order_by")
+        out = dedup_latest(out, keys, order) if order else dedup_any(out, keys)
     return out

@@ -45,11 +45,13 @@ def _inputs(spark, source_dir, as_of):
 
 def property_scd2_upsert(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Apply the latest property updates to the property history at as_of; the next table
-    is written as a new version and then switched to."""
+    is written as a new version and then switched to. The first run begins the history with the
+    property master, later ones on a lasting lake carry it on."""
     lake = Lakehouse.for_run(spark, source_dir, "property-history")
     table = VersionedTable(spark, lake.silver_path("property_history"))
     start, batch = _inputs(spark, source_dir, as_of)
-    table.write(start, note="start")
+    if table.current() is None:
+        table.write(start, note="start")
     current = table.read()
     applied = batch.withColumn("__batch_time", as_timestamp(as_of))
     table.write(scd2_apply(current, applied, PROPERTY_KEYS, PROPERTY_TRACKED, "__batch_time"), note=str(as_of))

@@ -1,5 +1,5 @@
-"""Bronze landing, partition-level reloads, range-split extracts, incremental and
-config-driven loads."""
+"""Bronze landing, partition-level reloads, range-split extracts and incremental
+loads."""
 
 from __future__ import annotations
 
@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearth.functions.parse import as_timestamp
-from hearth.operators import quality
-from hearth.operators.cleanse import any_null, apply_transform_rules, cast_columns, require_not_null
+from hearth.operators.cleanse import cast_columns, require_not_null
 from hearth.operators.dedup import dedup_any, dedup_latest
 from hearth.operators.incremental import MarkStore, advance_watermark, incremental_extract
 from hearth.plans.layout import (
@@ -29,22 +28,19 @@ from hearth.plans.layout import (
     Lakehouse,
 )
 from hearth.plans.silver import landing_silver, warehouse_silver
-from hearth.sinks.runlog import LoadMetrics, append_run_log, new_run_id, observe_counts
+from hearth.sinks.runlog import observe_counts
 from hearth.sinks.tables import (
     timestamp_text,
-    literal_rows,
     read_partitioned,
-    refuse_self_overwrite,
-    finish_swap,
+    existing_schema,
+    finish_swaps,
     replace_partition,
     replace_partitions,
     swap_in,
     stage_external_table,
-    write_merge_schema,
     write_partitioned,
 )
 from hearth.sources.files import scan_landing
-from hearth.sources.registry import read_source
 from hearth.sources.warehouse import read_in_ranges
 
 
@@ -183,25 +179,15 @@ def upsert_partitions(
     per key. Only the partitions the new rows touch are read and rewritten: the merge is
     first written to ``staging`` (so the target is never overwritten by a plan that reads
     it), then swapped in by dynamic partition overwrite. Rerunning the same rows is a
-    no-op, and a run that was stopped during the swap is finished from ``staging`` first, so
-    that must be the same folder for every attempt. Keys must not move between partitions. ``touched`` may name the partition
-    values up front to save a pass over the new rows."""
+    no-op. A run that was stopped during the swap is finished first, from ``staging``, which
+    must therefore be the same folder for all batches of a table. Keys must not move between
+    partitions. ``touched`` may name the partition values up front to save a pass over the new
+    rows."""
     spark = new_rows.sparkSession
-    finish_swap(spark, staging, target, partition_col)
+    finish_swaps(spark, staging, target, partition_col)
     if touched is None:
         touched = [r[0] for r in new_rows.select(partition_col).distinct().collect()]
-    # Only the touched partition folders are listed (partition values print as their
-    # folder names, as dates and integers do); none of them existing means a fresh write.
-    folders = f"{target}/{partition_col}={{{','.join(str(v) for v in touched)}}}"
-    try:
-        existing = (
-            spark.read.option("basePath", target).schema(new_rows.schema).parquet(folders)
-            .select(*new_rows.columns)
-        )
-        if not existing.inputFiles():
-            existing = None
-    except AnalysisException:
-        existing = None
+    existing = _partitions_if_any(spark, target, partition_col, touched, new_rows.schema)
     if existing is None:
         replace_partitions(dedup_latest(new_rows, keys, order_cols), target, [partition_col])
         return
@@ -209,13 +195,32 @@ def upsert_partitions(
     swap_in(merged, staging, target, partition_col)
 
 
+def _partitions_if_any(
+    spark: SparkSession, target: str, partition_col: str, values: list, schema: StructType
+) -> DataFrame | None:
+    """The rows of the named partitions, or None when none of them exists. Only their folders are
+    listed (partition values print as their folder names, as dates and integers do)."""
+    folders = f"{target}/{partition_col}={{{','.join(str(v) for v in values)}}}"
+    try:
+        found = (
+            spark.read.option("basePath", target).schema(schema).parquet(folders)
+            .select(*schema.fieldNames())
+        )
+        return found if found.inputFiles() else None
+    except AnalysisException:
+        return None
+
+
 @dataclass
 class IncrementalTable:
     """How one source moves through an incremental load.
 
     ``column`` carries the high-water mark, ``keys`` identify a row in Silver,
     ``partition_col`` / ``partition_expr`` lay Silver out so a batch rewrites only the
-    partitions it touches, and ``to_silver`` cleanses a landed batch.
+    partitions it touches, and ``to_silver`` cleanses a landed batch. Without ``start_mark``
+    the first load takes all rows. With ``keys_stay``, the partition expression may give a
+    later version of a row another partition; the row then stays where its key already is, and
+    ``to_silver`` gives one row per key.
     """
 
     name: str
@@ -224,8 +229,24 @@ class IncrementalTable:
     partition_col: str
     partition_expr: Callable[[], Column]
     to_silver: Callable[[DataFrame], DataFrame]
-    start_mark: str
+    start_mark: str | None
     lookback: str | None = None
+    keys_stay: bool = False
+
+
+def _where_keys_are(new_rows: DataFrame, silver: str, table: IncrementalTable) -> DataFrame:
+    """``new_rows`` with the partition in which Silver already holds their key, if it does. The
+    lookup reads the key and partition columns only."""
+    spark, part = new_rows.sparkSession, table.partition_col
+    if existing_schema(spark, silver) is None:
+        return new_rows
+    placed = spark.read.schema(new_rows.schema).parquet(silver).select(*table.keys, F.col(part).alias("__held"))
+    placed = placed.join(new_rows.select(*table.keys), table.keys, "left_semi")
+    return (
+        new_rows.join(placed, table.keys, "left")
+        .withColumn(part, F.coalesce("__held", part))
+        .select(*new_rows.columns)
+    )
 
 
 def incremental_load(
@@ -233,19 +254,25 @@ def incremental_load(
     table: IncrementalTable,
     arrivals: DataFrame,
     load_date: str,
-    gold: Callable[[DataFrame], DataFrame] | None = None,
+    refresh: Callable[[list], None] | None = None,
 ) -> int:
-    """One batch: read the stored mark, select arrivals above it (less the lookback), land
-    them in Bronze under ``load_date``, cleanse and upsert them into Silver, rebuild the
-    caller's Gold table from Silver when ``gold`` is given, and only then advance the mark.
-    A rerun of the batch lands and upserts the same rows again, adding no duplicates.
-    Returns the rows landed."""
+    """One batch: finish a swap that an earlier run was stopped in, read the stored mark, select
+    arrivals above it (less the lookback), land them in Bronze under ``load_date``, cleanse and
+    upsert them into Silver, let ``refresh`` bring derived tables up to date with the Silver
+    partitions that it is given, and only then advance the mark.
+
+    A run stopped anywhere is made good by the next one, of the same batch or a later one: the
+    mark hasn't moved, so that run selects the same rows again besides its own, upserts them to
+    the same result and refreshes at least the same partitions. Returns the rows landed."""
     spark = lake.spark
+    silver, staging = lake.silver_path(table.name), lake.path("staging", table.name)
+    finish_swaps(spark, staging, silver, table.partition_col)
     store = MarkStore(spark, lake.state_path("marks"))
     old_mark = store.read(table.name, table.start_mark)
-    mark = as_timestamp(old_mark)
+    if old_mark is not None:
+        arrivals = incremental_extract(arrivals, table.column, as_timestamp(old_mark), table.lookback)
     selected, seen = observe_counts(
-        incremental_extract(arrivals, table.column, mark, table.lookback),
+        arrivals,
         f"{table.name}-{load_date}",
         newest=F.max(table.column),
         touched=F.collect_set(table.partition_expr()),
@@ -256,26 +283,25 @@ def incremental_load(
     if not landed_rows:
         return 0
     landed = spark.read.schema(arrivals.schema).parquet(f"{bronze}/load_date={load_date}")
-    silver = lake.silver_path(table.name)
-    upsert_partitions(
-        table.to_silver(landed).withColumn(table.partition_col, table.partition_expr()),
-        silver, table.keys, [table.column], table.partition_col,
-        lake.path("staging", f"{table.name}-{load_date}"),
-        # partitions of the landed rows, gathered while landing (a superset of the Silver
-        # rows' partitions; bounded by the partitions one batch spans)
-        list(seen.get["touched"]),
-    )
-    if gold is not None:
-        target = lake.gold_path(table.name)
-        out = gold(spark.read.parquet(silver))
-        refuse_self_overwrite(out, target)
-        out.write.mode("overwrite").parquet(target)
-    store.append(
-        table.name,
-        literal_rows(spark, [(timestamp_text(seen.get["newest"]),)], "m timestamp_ntz").select(
-            F.greatest(mark, F.coalesce("m", mark)).alias("mark")
-        ),
-    )
+    new_rows = table.to_silver(landed).withColumn(table.partition_col, table.partition_expr())
+    # Partitions of the landed rows, gathered while landing (a superset of the Silver rows'
+    # partitions; bounded by the partitions one batch spans).
+    touched = list(seen.get["touched"])
+    if table.keys_stay:
+        placed = lake.path("staging", f"{table.name}-batch")
+        new_rows, found = observe_counts(
+            _where_keys_are(new_rows, silver, table), f"{table.name}-placed",
+            touched=F.collect_set(table.partition_col),
+        )
+        new_rows.write.mode("overwrite").parquet(placed)
+        new_rows, touched = spark.read.schema(new_rows.schema).parquet(placed), list(found.get["touched"])
+    upsert_partitions(new_rows, silver, table.keys, [table.column], table.partition_col, staging, touched)
+    if refresh is not None:
+        refresh(touched)
+    newest = F.lit(timestamp_text(seen.get["newest"])).cast("timestamp_ntz")
+    if old_mark is not None:
+        newest = F.greatest(as_timestamp(old_mark), newest)
+    store.append(table.name, spark.range(1).select(newest.alias("mark")))
     return landed_rows
 
 
@@ -309,84 +335,5 @@ def incremental_transactions_load(spark, source_dir, start_mark=HISTORY_START, l
     return spark.read.parquet(lake.silver_path(table.name)).select(*source.columns)
 
 
-# ----------------------------------------------------------------- config-driven loads
-
-
-class SchemaMismatch(RuntimeError):
-    pass
-
-
-def load_from_control_row(lake: Lakehouse, row: dict, as_of=DEFAULT_AS_OF) -> DataFrame | None:
-    """Run one dataset load described by a control row.
-
-    Keys: pipeline_id, source_type, source_config, target_table, schema (DDL of the
-    expected source schema), transform_rules {casts, filters, not_null, dedup_keys},
-    quality {not_null, ranges}, enabled. A disabled row reads and writes nothing (None).
-    The source schema must match exactly before anything is written. Rules apply in the
-    order casts, filters, not-null, dedup. Quality counts are kept in
-    ``state/quality/<pipeline_id>`` and one run-log row is appended.
-    """
-    if not int(row.get("enabled", 1)):
-        return None
-    spark = lake.spark
-    src = read_source(spark, row["source_type"], row["source_config"])
-    if row.get("schema"):
-        problems = quality.check_schema(src, StructType.fromDDL(row["schema"]))
-        if not problems.isEmpty():
-            raise SchemaMismatch(f"{row['pipeline_id']}: source schema differs from the expected one")
-    rules = row.get("transform_rules", {})
-    not_null = rules.get("not_null", [])
-    df, obs_in = observe_counts(src, f"{row['pipeline_id']}-in")
-    df = apply_transform_rules(df, {k: rules[k] for k in ("casts", "filters") if k in rules})
-    df, obs_gate = observe_counts(
-        df, f"{row['pipeline_id']}-gate",
-        rejected=F.count_if(any_null(not_null)) if not_null else F.lit(0),
-    )
-    df = apply_transform_rules(df, {k: rules[k] for k in ("not_null", "dedup_keys") if k in rules})
-    out, obs_out = observe_counts(df, f"{row['pipeline_id']}-out")
-    checks = row.get("quality", {})
-    if checks:
-        report = quality.run_rules(out, checks.get("not_null", []), checks.get("unique", []), checks.get("ranges"))
-        report.write.mode("overwrite").parquet(lake.state_path(f"quality/{row['pipeline_id']}"))
-    target = lake.path(row.get("target_layer", "silver"), row["target_table"])
-    write_merge_schema(out, target)
-    rows_in = obs_in.get["rows"]
-    rejected = obs_gate.get["rejected"]
-    append_run_log(
-        spark, lake.state_path("run_log"), new_run_id(), str(as_of),
-        [LoadMetrics(row["pipeline_id"], rows_in, rejected, obs_out.get["rows"])],
-    )
-    return spark.read.parquet(target)
-
-
-def tenancy_landing_control_row(source_dir: str) -> dict:
-    """The control row that loads the legacy tenancy extract into Silver."""
-    return {
-        "pipeline_id": "silver.tenancy.landing",
-        "source_type": "parquet",
-        "source_config": {"path": f"{source_dir.rstrip('/')}/tenancy_landing.parquet"},
-        "target_layer": "silver",
-        "target_table": "tenancy_landing",
-        "schema": "tenancy_id bigint, property_id bigint, tenant_id bigint, start_date string, "
-        "end_date string, weekly_rent string, ingested_at timestamp_ntz, landing_date date",
-        "transform_rules": {
-            "casts": {"start_date": "date", "end_date": "date"},
-            "not_null": ["tenancy_id"],
-            "dedup_keys": ["tenancy_id"],
-        },
-        "quality": {
-            "not_null": ["property_id", "tenant_id", "start_date"],
-            "ranges": {"start_date": ("2000-01-01", "2099-12-31")},
-        },
-        "enabled": 1,
-    }
-
-
-def load_from_config(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Run the legacy-tenancy control row: read, check schema, transform, check, write, log."""
-    lake = Lakehouse.for_run(spark, source_dir, "config-load")
-    return load_from_control_row(lake, tenancy_landing_control_row(source_dir), as_of)
-
-
 def as_of_column(as_of):
     return as_timestamp(as_of)

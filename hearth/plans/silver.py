@@ -114,20 +114,24 @@ def api_silver(records: DataFrame, endpoint: str, as_of: Column) -> DataFrame:
     return stamp_lineage(latest.select(*fields), f"webapi:{endpoint}", as_of)
 
 
+def load_api_records(lake: Lakehouse, endpoint: str, as_of: str | None, records: DataFrame) -> LoadMetrics:
+    """Typed records of one endpoint to Silver; an extract without records keeps the previous
+    table untouched."""
+    name = API_SILVER_TABLES[endpoint]
+    if records.isEmpty():
+        return LoadMetrics(name, 0, 0, 0, "SKIPPED_EMPTY", written=False)
+    counted, obs_in = observe_counts(records, f"{endpoint}-in")
+    silver, obs_out = observe_counts(api_silver(counted, endpoint, as_of_column(as_of)), f"{endpoint}-out")
+    write_merge_schema(silver, lake.silver_path(name))
+    return LoadMetrics(name, obs_in.get["rows"], 0, obs_out.get["rows"])
+
+
 def load_api_endpoint(
     lake: Lakehouse, endpoint: str, as_of: str | None, pages: DataFrame | None = None
 ) -> LoadMetrics:
-    """Landed pages of one endpoint to Silver; an extract without records keeps the
-    previous table untouched."""
+    """Landed pages of one endpoint to Silver, as ``load_api_records`` does."""
     pages = lake.raw("api_pages") if pages is None else pages
-    records = endpoint_records(pages, endpoint)
-    target = lake.silver_path(API_SILVER_TABLES[endpoint])
-    if records.isEmpty():
-        return LoadMetrics(API_SILVER_TABLES[endpoint], 0, 0, 0, "SKIPPED_EMPTY", written=False)
-    counted, obs_in = observe_counts(records, f"{endpoint}-in")
-    silver, obs_out = observe_counts(api_silver(counted, endpoint, as_of_column(as_of)), f"{endpoint}-out")
-    write_merge_schema(silver, target)
-    return LoadMetrics(API_SILVER_TABLES[endpoint], obs_in.get["rows"], 0, obs_out.get["rows"])
+    return load_api_records(lake, endpoint, as_of, endpoint_records(pages, endpoint))
 
 
 def as_of_column(as_of: str | None) -> Column:

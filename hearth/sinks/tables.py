@@ -138,25 +138,44 @@ def _file_system(spark: SparkSession, path: str):
     return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
 
 
-def finish_swap(spark: SparkSession, staging: str, target: str, part: str) -> None:
-    """Swap in a merge that a stopped run completed in ``staging``.
+def _swap(spark: SparkSession, merge: str, target: str, part: str, schema: StructType | None = None) -> None:
+    """Replace the partitions that ``merge`` holds and mark it as swapped in."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    replace_partitions(reader.parquet(merge), target, [part])
+    files, mark = _file_system(spark, f"{merge}/_swapped")
+    files.createNewFile(mark)
+
+
+def finish_swaps(spark: SparkSession, staging: str, target: str, part: str) -> None:
+    """Swap in the merges below ``staging`` that a stopped run wrote but didn't swap in.
 
     Overwriting a partition deletes the old folder before the new one takes its place, so a
-    stop in between leaves the rows in ``staging`` alone. Call this before reading ``target``.
+    stop in between leaves the rows in ``staging`` alone. Every writer of ``target`` calls this
+    before reading it, whatever its batch is, and all use the one ``staging`` folder. What an
+    earlier run staged stays there, marked as swapped in.
     """
-    files, done = _file_system(spark, f"{staging}/_SUCCESS")
-    if files.exists(done):
-        replace_partitions(spark.read.parquet(staging), target, [part])
+    files, root = _file_system(spark, staging)
+    if not files.exists(root):
+        return
+    for entry in files.listStatus(root):
+        merge = entry.getPath().toString()
+        written, swapped = (_file_system(spark, f"{merge}/{name}")[1] for name in ("_SUCCESS", "_swapped"))
+        if files.exists(written) and not files.exists(swapped):
+            _swap(spark, merge, target, part)
 
 
 def swap_in(merged: DataFrame, staging: str, target: str, part: str) -> None:
-    """Write a merge that may read ``target`` to ``staging``, replace the partitions it holds
-    from there, and remove what was staged."""
+    """Write a merge that may read ``target`` to a new folder below ``staging``, replace the
+    partitions it holds from there, and remove that folder."""
     spark = merged.sparkSession
-    merged.write.mode("overwrite").parquet(staging)
-    replace_partitions(spark.read.schema(merged.schema).parquet(staging), target, [part])
-    files, staged = _file_system(spark, staging)
-    files.delete(staged, True)
+    merge = f"{staging}/merge-{uuid.uuid4().hex[:12]}"
+    merged.write.parquet(merge)
+    _swap(spark, merge, target, part, merged.schema)
+    # The sign of a whole merge goes first: a stop while the rest is removed leaves no folder
+    # that looks whole.
+    for name in (f"{merge}/_SUCCESS", merge):
+        files, made_here = _file_system(spark, name)
+        files.delete(made_here, True)
 
 
 def read_partitioned(
@@ -194,6 +213,20 @@ def stage_external_table(
     return spark.table(name)
 
 
+def register_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
+    """Give the files at ``location`` the catalog name ``database.table``. A table of that name
+    over other files makes way and its files stay; one that owns its files is an error."""
+    database = name.split(".")[0]
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table")
+        spark.sql(f"DROP TABLE {quoted}")
+    spark.sql(f"CREATE TABLE {quoted} USING {fmt} LOCATION '{location}'")
+
+
 class VersionedTable:
     """A table whose every write goes to a new folder, switched to by appending a pointer.
 

@@ -20,6 +20,8 @@ def _kept(read: files.QuarantinedRead, config: dict) -> DataFrame:
 def read_source(spark: SparkSession, source_type: str, config: dict) -> DataFrame:
     """Read a source described by ``source_type`` and its ``config``:
 
+    - ``adls``: as ``landing`` if ``from_date`` or ``to_date`` is given, else as ``parquet``
+    - ``snowflake``: as ``jdbc`` if ``url`` is given, else as ``parquet``: an unloaded extract
     - ``parquet`` / ``landing``: ``path`` (+ optional ``from_date``, ``to_date``, ``date_col``)
     - ``csv`` / ``json``: ``path`` and ``schema`` (DDL), and ``quarantine``, a folder to which
       malformed lines are appended; without it a malformed line is an error
@@ -31,6 +33,10 @@ def read_source(spark: SparkSession, source_type: str, config: dict) -> DataFram
       rows also have the ``page`` and ``position`` they came from
     """
     kind = source_type.lower()
+    if kind == "adls":
+        kind = "landing" if config.get("from_date") or config.get("to_date") else "parquet"
+    elif kind == "snowflake":
+        kind = "jdbc" if config.get("url") else "parquet"
     if kind in ("parquet", "landing"):
         return files.scan_landing(
             spark, config["path"], config.get("date_col", "landing_date"),

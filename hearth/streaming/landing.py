@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from hearth.functions.parse import as_timestamp
 from hearth.operators.dedup import dedup_latest
 from hearth.plans.silver import landing_silver
-from hearth.sinks.tables import VersionedTable, finish_swap, replace_partitions, swap_in
+from hearth.sinks.tables import VersionedTable, finish_swaps, replace_partitions, swap_in
 
 BLOCK_COLUMN = "key_block"
 
@@ -44,7 +44,7 @@ def merge_into_blocks(
     """Upsert ``incoming`` (one row per key) into the block-partitioned table at ``target``,
     keeping the newest row per key. ``staging`` belongs to this batch: a run that was stopped
     while blocks were swapped is finished from there first."""
-    finish_swap(spark, f"{staging}/merged", target, BLOCK_COLUMN)
+    finish_swaps(spark, f"{staging}/merged", target, BLOCK_COLUMN)
     staged_in = incoming.withColumn(BLOCK_COLUMN, block())
     staged_in.write.mode("overwrite").parquet(f"{staging}/incoming")
     batch = spark.read.schema(staged_in.schema).parquet(f"{staging}/incoming")

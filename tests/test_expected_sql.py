@@ -3,6 +3,7 @@
 import pytest
 
 from hearth.plans import (
+    activity,
     gold_jobs,
     history_jobs,
     load_jobs,
@@ -58,6 +59,7 @@ QUERIES = {
     "warehouse_query_extract": load_jobs.warehouse_query_extract,
     "warehouse_parallel_snapshot": load_jobs.warehouse_parallel_snapshot,
     "incremental_transactions_load": load_jobs.incremental_transactions_load,
+    "property_activity_gold_incremental": activity.property_activity_gold_incremental,
     "incremental_extract": load_jobs.incremental_extract_rows,
     "advance_watermark": load_jobs.advance_operational_mark,
     "partition_rerun_idempotent": load_jobs.partition_rerun_idempotent,

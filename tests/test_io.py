@@ -175,7 +175,7 @@ def test_stream_restart_neither_loses_nor_doubles(spark, scratch):
 
 def test_config_load_skips_disabled_and_checks_schema(spark, sf001):
     from hearth.plans.layout import Lakehouse
-    from hearth.plans.load_jobs import SchemaMismatch, load_from_control_row, tenancy_landing_control_row
+    from hearth.plans.control import SchemaMismatch, load_from_control_row, tenancy_landing_control_row
 
     lake = Lakehouse.for_run(spark, sf001, "config-test")
     row = tenancy_landing_control_row(sf001)
@@ -266,7 +266,7 @@ def test_stop_during_swap_loses_no_rows(spark, scratch):
         laid = (lambda df: df) if name == "table" else (lambda df: df.withColumn("key_block", block()))
         replace_partitions(laid(old), target, [part])
         # The stop: the merge is staged and the old partition deleted, nothing else.
-        laid(merged).write.parquet(staging if name == "table" else f"{staging}/merged")
+        laid(merged).write.parquet(f"{staging}/merge-1" if name == "table" else f"{staging}/merged/merge-1")
         shutil.rmtree(f"{target}/{part}=0")
         if name == "table":
             upsert_partitions(new, target, ["id"], ["v"], "p", staging)
