@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm import (
-    byte_pairs, contamination, labelled, licences, main_text, near_copies, near_vectors, personal_data, quality,
-    toxicity, url_filter,
+    alignment, byte_pairs, contamination, labelled, lexical_search, licences, main_text, near_copies, near_vectors,
+    personal_data, quality, toxicity, url_filter, warc,
 )
+from hearth.session import new_run_dir
 
-# Vocabulary file in the folder that the environment variable TOKENIZER_DIR names.
+# Files in the folder that the environment variable TOKENIZER_DIR names: a vocabulary, and the two
+# tokenizers that are aligned.
 VOCABULARY = "byte_bpe_50k.tiktoken"
+ALIGNED = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -113,3 +116,23 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def embedding_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate group of every embedding."""
     return near_vectors.near_vector_groups(_table(spark, source_dir, "embeddings"))
+
+
+def document_token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, with a digest of the groups."""
+    paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED)
+    aligned = alignment.aligned_documents(_table(spark, source_dir, "documents"), *paths, digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def page_archive_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All pages written to web archives, as the archives give them back."""
+    archives = warc.write_archives(_table(spark, source_dir, "pages"), new_run_dir(spark, "warc"))
+    return warc.read_archives(archives).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"
+    )
+
+
+def benchmark_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
