@@ -234,6 +234,25 @@ def encoder(ranks_path: str, pattern: str = SPLIT_PATTERN):
     return encode
 
 
+def round_trip(ranks_path: str, pattern: str = SPLIT_PATTERN):
+    """A function from a text column to ``token_ids``, as ``encoder`` gives them, and ``decoded``,
+    the text that they decode to. One worker does both, so its tables are in memory once."""
+    tokens = read_ranks(ranks_path)
+
+    @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        transducer, vocabulary = _transducer(tokens, pattern), TokenBytes(tokens)
+        for texts in batches:
+            parts = [transducer.encode(text.as_py() or "") for text in texts]
+            offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *parts])))
+            decoded = pa.array(["".join(stream_decode(part, vocabulary)) for part in parts], pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+        transducer.forget()
+
+    return both
+
+
 def decoder(ranks_path: str):
     """A function from a column of token ids to a column of their text; null gives null."""
     tokens = read_ranks(ranks_path)

@@ -39,12 +39,11 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
-    docs, path = _table(spark, source_dir, "documents"), vocabulary_path()
-    tokens = byte_pairs.encode_documents(docs, path)
-    ids = F.col("token_ids")
-    return tokens.select(
+    tokens = byte_pairs.round_trip(vocabulary_path())(F.col("text"))
+    ids = F.col("tokens.token_ids")
+    return _table(spark, source_dir, "documents").select("doc_id", tokens.alias("tokens")).select(
         "doc_id", F.size(ids).cast("bigint").alias("n_tokens"), byte_pairs.ids_digest(ids).alias("ids_sha256"),
-        F.sha2(byte_pairs.decoder(path)(ids), 256).alias("decoded_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
