@@ -18,7 +18,12 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
+# Comments, declarations, and tags. Quotes count after an equals sign only, and what isn't closed
+# runs to the end, so that every page is read once.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')|=)*+)(>|\Z)", re.S
+)
 _MARKS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -38,6 +43,8 @@ ASIDE_NAMES = set(
     "footer login masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended "
     "related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those that, after another word, can say what a part of an article is about, as in "stock-share".
+CONTENT_NAMES = set("comment notice reply search share".split())
 
 
 def _set_aside(tag: str, attributes: str, inside_article: bool) -> bool:
@@ -46,12 +53,15 @@ def _set_aside(tag: str, attributes: str, inside_article: bool) -> bool:
     if not attributes or tag in NEVER_ASIDE:
         return False
     for kind, *found in _MARKS.findall(attributes):
-        # Parts of an article have ids made from their headings, such as "related-work".
-        if kind.lower() == "id" and (inside_article or tag == "section"):
-            continue
         for name in "".join(found).lower().split():
+            # Parts of an article have ids made from their headings, such as "related-work".
+            if kind.lower() == "id" and (inside_article or tag == "section"):
+                if name in ASIDE_NAMES:
+                    return True
+                continue
             parts = re.split(r"[-_]+", name)
-            if parts[0] not in ("has", "no", "with") and (parts[0] in ASIDE_NAMES or parts[-1] in ASIDE_NAMES):
+            last = parts[-1] in ASIDE_NAMES and not (inside_article and len(parts) > 1 and parts[-1] in CONTENT_NAMES)
+            if parts[0] not in ("has", "no", "with") and (parts[0] in ASIDE_NAMES or last):
                 return True
     return False
 
@@ -108,9 +118,12 @@ class _Page:
             if found.start() > at:
                 add(source[at : found.start()])
             at = found.end()
-            closing, tag, attributes = found.groups()
+            closing, tag, attributes, closed = found.groups()
             if not tag:
                 continue
+            if not closed:  # a lone "<" in the text
+                add(found.group())
+                break
             tag = tag.lower()
             if closing:
                 if open_[tag] > 0:
@@ -204,7 +217,12 @@ def _article_texts(page: _Page) -> list[tuple[int, int, str]]:
         # A form can hold the whole page; one that holds fields only has little text.
         sparse = (linked or page.tag[i] == "form") and page.tag[i] in HOLDERS and densities[i] < threshold
         dropped[i] = dropped[up] or (sparse and i not in on_path)
-        dense = whole is None and i not in on_path and not linked and densities[i] >= enough > 0
+        if whole is None:
+            least = enough
+        else:  # A page can have several articles side by side, and teasers, which are much sparser.
+            beside = page.tag[i] == page.tag[whole] == "article" and parent[i] == parent[whole]
+            least = threshold / 4 if beside else math.inf
+        dense = i not in on_path and not linked and densities[i] >= least > 0
         inside[i] = i == (core if whole is None else whole) or inside[up] or dense
         heading[i] = i if page.tag[i] in HEADINGS and not linked else heading[up]
     texts = [t for t in page.texts if not dropped[t[0]]]
