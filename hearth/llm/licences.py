@@ -39,6 +39,10 @@ TEMPLATES = {
 }
 # Share of a template's words, in per cent, that a block must hold.
 CONTAINMENT = 90
+# A notice's words stand within this many times its length, or within so many words where the usual
+# notice has others in between ("as published by the Free Software Foundation; either").
+SPAN = 1.5
+WIDE = {"gpl-2.0": 20, "gpl-3.0": 20}
 
 # Stands in for a line that isn't joined with its neighbours.
 _CLOSED = "\uffff"
@@ -111,18 +115,30 @@ def _containments(text: Column, spaced: Column, templates: Mapping[str, str], or
     ordered = {label: _ordered(template, order, percent) for label, template in templates.items()}
     prefixes = {label: words[: len(words) - need + 1] for label, (words, need) in ordered.items()}
 
-    def template_words(block: Column) -> Column:
-        """Template words of a block, in global order."""
-        return F.array_intersect(vocabulary, F.split(F.trim(spaced_words(block)), " +"))
-
-    def shared(block: Column, label: str) -> Column:
-        """Number of a template's words in a block, or null if they aren't enough."""
-        words, need = ordered[label]
+    def template_words(line: Column) -> Column:
+        """A block and its template words in global order."""
+        known = F.array_intersect(vocabulary, F.split(F.trim(spaced_words(line)), " +"))
+        return F.struct(known.alias("known"), line.alias("line"))
+
+    def together(line: Column, label: str) -> Column:
+        """Most of a template's words that stand close together in a line."""
+        words, width = F.split(F.trim(spaced_words(line)), " +"), WIDE.get(label, int(SPAN * len(templates[label].split())))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+        whole = array_of(ordered[label][0])
+        return F.transform(F.array(words), lambda all_: F.array_max(F.transform(
+            starts, lambda i: F.size(F.array_intersect(F.slice(all_, i, F.lit(width)), whole))
+        )))[0]
+
+    def shared(part: Column, label: str) -> Column:
+        """Number of a template's words that a block has close together, or null if they aren't
+        enough."""
+        block, (words, need) = part["known"], ordered[label]
         whole, prefix = array_of(words), array_of(prefixes[label])
         common = F.get(F.array_intersect(prefix, block), 0)
         left = F.least(len(words) - F.array_position(whole, common), F.size(block) - F.array_position(block, common)) + 1
         n = F.size(F.array_intersect(block, whole))
-        return F.when((F.size(block) >= need) & common.isNotNull() & (left >= need) & (n >= need), n)
+        close = F.when((F.size(block) >= need) & common.isNotNull() & (left >= need) & (n >= need), together(part["line"], label))
+        return F.transform(F.array(close), lambda n: F.when(n >= need, n))[0]
 
     def notices(blocks: Column, labels: list[str]) -> Column:
         found = []
@@ -132,7 +148,7 @@ def _containments(text: Column, spaced: Column, templates: Mapping[str, str], or
         return F.array_compact(F.array(*found))
 
     def found_in_text(labels: list[str], alike: bool) -> Column:
-        open_text, alone = text, F.array().cast("array<array<string>>")
+        open_text, alone = text, F.array().cast("array<struct<known:array<string>,line:string>>")
         if alike:
             # A word of a neighbouring line must not turn one notice into another, so lines that
             # hold a whole notice of the family count by themselves.
