@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 CONTEXT_CHARS = 40
 LEAST_SCORE = 0.5
 CONTEXT_BONUS = 0.4
+# Matches that are placed together.
+GROUPED = 256
 
 
 def _digits(found: Column) -> Column:
@@ -92,6 +94,12 @@ MORE_KINDS = (
         lambda t: t.rlike("[0-9]{3}-[0-9]{2}-[0-9]{4}"), lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"),
         0.2, r"ssn|social\s+security",
     ),
+    # Keys and passwords that were left in code or settings: the value, after a name that tells.
+    Kind(
+        "secret", r"(?<=['\"])(?<=(?i:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)['\"]?[\x20]{0,3}[:=][\x20]{0,3}['\"])"
+        r"[A-Za-z0-9+/_.=-]{16,200}(?=['\"])",
+        lambda t: t.rlike(r"(?i)(?:token|secret|passw(?:or)?d|key)['\"]?\x20{0,3}[:=]\x20{0,3}['\"]"), lambda m: F.lit(True),
+    ),
 )
 
 _SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
@@ -115,6 +123,7 @@ def spans_of(text: Column, kind: Kind) -> Column:
     """Spans of one kind: code-point positions, the end exclusive, and a score."""
     found, gaps = _pieces(text, kind)
     none = F.array().cast(_SPAN)
+    pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda f, g: F.struct(f.alias("found"), g.alias("gap")))
 
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
@@ -123,8 +132,27 @@ def spans_of(text: Column, kind: Kind) -> Column:
                         _score(piece["found"], piece["gap"], kind).alias("score"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span).cast(_SPAN)).alias("spans"))
 
-    pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda f, g: F.struct(f.alias("found"), g.alias("gap")))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+    def shifted(spans: Column, by: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(
+            s["kind"].alias("kind"), (s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["score"].alias("score")
+        ))
+
+    # Adding to a list copies it. Matches are placed in groups and the groups in the text, so that
+    # no long list is copied for every match.
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    groups = F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(found) - 1) / GROUPED).cast("int")),
+        lambda i: F.aggregate(F.slice(pairs, i * GROUPED + 1, F.lit(GROUPED)), start, step),
+    )
+    spans = F.flatten(F.aggregate(
+        groups, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans")),
+        lambda state, group: F.struct(
+            (state["at"] + group["at"]).alias("at"),
+            F.concat(state["spans"], F.array(shifted(group["spans"], state["at"])).cast(f"array<{_SPAN}>")).alias("spans"),
+        ),
+        lambda state: state["spans"],
+    ))
+    spans = F.when(F.size(found) > 0, spans).otherwise(none)
     return F.when(kind.hint(text), F.filter(spans, lambda s: s["score"] >= LEAST_SCORE)).otherwise(none)
 
 
