@@ -66,31 +66,27 @@ def tile(text_places: np.ndarray, item_places: np.ndarray, width: int) -> list[t
     free becomes a tile; a run that lost words goes back with what is left of it, if that is
     still ``width`` words or more. Of equally long runs the first in the text wins.
     """
-    pairs = sorted(set(zip(text_places.tolist(), item_places.tolist())), key=lambda p: (p[0] - p[1], p[0]))
-    runs: list[tuple[int, int, int]] = []
-    for t, i in pairs:
-        if runs and runs[-1][1] - runs[-1][2] == t - i and runs[-1][1] - runs[-1][0] - width + 1 == t:
-            runs[-1] = (runs[-1][0] - 1, runs[-1][1], runs[-1][2])
-        else:
-            runs.append((-width, t, i))
+    order = np.lexsort((text_places, text_places - item_places))
+    t, i = text_places[order].astype(np.int64), item_places[order].astype(np.int64)
+    # Seeds of one diagonal that follow each other; repeats of a seed at one place are one.
+    first = np.flatnonzero(np.r_[True, (np.diff(t - i) != 0) | (np.diff(t) > 1)][: len(t)])
+    length = t[np.r_[first[1:], len(t)] - 1] - t[first] + width if len(t) else first
+    runs = list(zip((-length).tolist(), t[first].tolist(), i[first].tolist()))
     heapq.heapify(runs)
-    tiles, used_text, used_item = [], set(), set()
-    while runs:
+    used_text, used_item = (np.zeros(int(places.max(initial=0)) + width + 1, bool) for places in (t, i))
+    tiles, item_left = [], len(used_item)
+    while runs and item_left >= width:
         negative, t, i = heapq.heappop(runs)
-        free = [t + k not in used_text and i + k not in used_item for k in range(-negative)]
-        if all(free):
+        used = used_text[t : t - negative] | used_item[i : i - negative]
+        if not used.any():
             tiles.append((t, i, -negative))
-            used_text.update(range(t, t - negative))
-            used_item.update(range(i, i - negative))
+            used_text[t : t - negative] = used_item[i : i - negative] = True
+            item_left += negative
             continue
-        start = None
-        for k, is_free in enumerate((*free, False)):
-            if is_free and start is None:
-                start = k
-            elif not is_free and start is not None:
-                if k - start >= width:
-                    heapq.heappush(runs, (start - k, t + start, i + start))
-                start = None
+        edges = np.flatnonzero(np.diff(np.r_[True, used, True]))
+        for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+            if end - start >= width:
+                heapq.heappush(runs, (start - end, t + start, i + start))
     return tiles
 
 
@@ -134,4 +130,5 @@ def leaked_items(
 
 def without_leaks(docs: DataFrame, leaks: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` whose id has no leaked item; every column stays."""
-    return docs.join(leaks.select(id_col).distinct(), id_col, "left_anti").select(*docs.columns)
+    leaked = leaks.select(F.col(id_col).alias("__leaked")).distinct()
+    return docs.join(leaked, F.col(id_col) == F.col("__leaked"), "left_anti")

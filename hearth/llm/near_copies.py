@@ -275,5 +275,5 @@ def near_copy_groups(
 def keep_one_per_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` but for those whose id belongs to a group with a smaller id; every
     column stays. Rows with a null id stay."""
-    copies = groups.where(F.col("component_id") < F.col(id_col)).select(F.col(id_col)).distinct()
-    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    copies = groups.where(F.col("component_id") < F.col(id_col)).select(F.col(id_col).alias("__copy")).distinct()
+    return docs.join(copies, F.col(id_col) == F.col("__copy"), "left_anti")

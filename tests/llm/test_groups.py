@@ -74,6 +74,13 @@ def test_tiles_are_longest_first_and_never_overlap():
     assert sum(n for _, _, n in found) == 6
 
 
+def test_tiles_of_many_repeats():
+    # One word 8,000 times against the same word 300 times: every place meets every place.
+    text, item = np.meshgrid(np.arange(8000), np.arange(300))
+    tiles = tile(text.ravel(), item.ravel(), 5)
+    assert tiles[0][2] == 304 and sum(n for *_, n in tiles) == 304
+
+
 def test_leaks_found_in_any_order(spark):
     item = [f"q{i}" for i in range(30)]
     filler = " ".join(f"f{i}" for i in range(50))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,34 @@ def test_personal_data_spans_and_redaction(spark):
     assert personal_data.redact(spark.createDataFrame([(None,)], "text string")).first().text is None
 
 
+def test_many_spans_in_one_text(spark):
+    # Made up: more matches than are placed together, and a secret.
+    text = "é a@b.cd 4111111111111111 " * 700 + 'api_key = "0123456789abcdef0123456789abcdef01234567"'
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = personal_data.personal_data(docs).first()
+    emails = [(s.start, s.end) for s in row.base if s.kind == "email"]
+    assert emails == [m.span() for m in re.finditer("a@b.cd", text)]
+    assert [text[s.start : s.end] for s in row.spans if s.kind == "secret"] == ["0123456789abcdef0123456789abcdef01234567"]
+    assert personal_data.redact(docs).first().text.endswith('api_key = "[SECRET]"')
+
+
+def test_main_text_of_broken_tags_and_reader_comments():
+    text = "Plain words of an ordinary paragraph. " * 4
+    rest = "<p>A reader's comment that is not part of it.</p>"
+    page = (
+        f'<body><article><p class="x"">{text}</p><div class="stock-share">{text}</div><pre class=code-comment>{text}</pre>'
+        f"<div id=comments>{rest}</div></article><section id=comments>{rest}</section></body>"
+    )
+    assert main_text.main_text(page) == "\n\n".join([text.strip()] * 3)
+    assert main_text.main_text(f"<main><p>{text}</p><div id=sidebar>{rest}</div></main>") == text.strip()
+    two = f"<body><article><p>{text}</p></article><article><p>{text * 2}</p></article></body>"
+    assert main_text.main_text(two) == f"{text.strip()}\n\n{(text * 2).strip()}"
+    assert main_text.main_text("<p>1 < 2 and a <b") == "1 < 2 and a <b"
+    # Each is read once, however many tags stay open.
+    for broken in ('<p a="', "<a ", "<!-", "<a b='c\" d=", "<i>"):
+        main_text.main_text(broken * 50_000)
+
+
 def test_licence_phrases_and_notices(spark):
     texts = [
         "See the MIT License; mit license.\nLicensed under CC BY-NC 4.0.", "apache-license", None, "", "the license of mit",
@@ -90,6 +119,8 @@ def test_wrapped_licence_notices(spark):
         "Redistribution and use\n\nin source and\nbinary forms,\nwith or without\nmodification,\nare permitted": ["bsd-text"],
         "Il a pris sa part.\nLicensed under CC BY 4.0.\nElle a pris sa part.": ["cc-by-4.0"],
         "Under the GNU General Public License, version 2.\n3 files": ["gpl-2.0"],
+        "Released under a permissive scheme: the license is not MIT but BSD.": [],
+        "Under the seal" + " of other words" * 9 + " gnu general public" + " and more words" * 9 + " license version 3": [],
         "Permission is hereby granted, free of charge.\n" + "other words " * 20 + "\nto any person obtaining a copy of this software": [],
     }
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
