@@ -47,12 +47,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Add the token ids of each text, their number, and the text they decode to."""
-    path = vocabulary_path()
-    encoded = docs.withColumn("token_ids", byte_pairs.encoder(path)(F.col("text")))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).withColumn(
-        "decoded", byte_pairs.decoder(path)(F.col("token_ids"))
-    )
+    """Add the token ids of each text, their number, and the text they decode to, as ``token_ids``,
+    ``n_tokens`` and ``decoded``; columns of these names are replaced."""
+    both = docs.withColumn("__tokens", byte_pairs.round_trip(vocabulary_path())(F.col("text")))
+    ids = F.col("__tokens.token_ids")
+    added = {"token_ids": ids, "n_tokens": F.size(ids).cast("bigint"), "decoded": F.col("__tokens.decoded")}
+    return both.withColumns(added).drop("__tokens")
 
 
 STAGES = [
