@@ -25,6 +25,7 @@ JOB_MODULES = (
     "hearth.plans.load_jobs",
     "hearth.plans.activity",
     "hearth.plans.control",
+    "hearth.plans.lettings",
     "hearth.plans.quality_jobs",
     "hearth.plans.reconcile_jobs",
     "hearth.plans.refresh",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.operators.lineage import LINEAGE_COLUMNS
+from hearth.operators.skew import join_spread
 
 
 def join_left_enrich(
@@ -40,13 +41,12 @@ def join_left_enrich(
 def attach_group_count(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Put the number of rows sharing each row's key on the row; a NULL key gets NULL.
 
-    Counting is a partial/final aggregate (a hot key costs one row per map task) joined
-    back; the count table is broadcast by adaptive execution when it measures small. Otherwise
-    the rows of a hot key meet in one task.
+    Counting is a partial/final aggregate (a hot key costs one row per map task). The counts are
+    joined back without gathering the rows of a hot key.
     """
     keep = ~F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNotNull()
     counts = df.where(keep).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    return df.join(counts, on=list(keys), how="left").select(*df.columns, name)
+    return join_spread(df, counts, keys, name)
 
 
 def join_anti_new_keys(src: DataFrame, tgt: DataFrame, keys: Sequence[str]) -> DataFrame:

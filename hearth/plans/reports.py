@@ -65,10 +65,11 @@ def sla_breach_rates(requests: DataFrame, as_of: Column) -> DataFrame:
 
 def compliance_by_region(compliance: DataFrame, properties: DataFrame, as_of: Column) -> DataFrame:
     status = expiry_status(F.col("expiry_date"), F.to_date(as_of))
+    per_property = compliance.groupBy("property_id", status.alias("compliance_status")).agg(F.count(F.lit(1)).alias("n"))
     return (
-        with_region(compliance, properties)
-        .groupBy("region", status.alias("compliance_status"))
-        .agg(F.count(F.lit(1)).alias("certificates"))
+        with_region(per_property, properties)
+        .groupBy("region", "compliance_status")
+        .agg(F.sum("n").alias("certificates"))
     )
 
 

@@ -108,9 +108,10 @@ def write_unless_empty(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
 def write_partitioned(
     df: DataFrame, path: str, parts: Sequence[str], fmt: str = "parquet"
 ) -> None:
-    """Replace the whole table (rows and schema), laid out in ``parts`` folders."""
+    """Replace the whole table (rows and schema), laid out in ``parts`` folders. Rows are dealt by
+    folder first, large folders to several tasks, so that no task writes a file to every folder."""
     refuse_self_overwrite(df, path)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+    df.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         *parts
     ).format(fmt).save(path)
 

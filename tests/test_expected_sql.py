@@ -6,6 +6,7 @@ from hearth.plans import (
     activity,
     gold_jobs,
     history_jobs,
+    lettings,
     load_jobs,
     quality_jobs,
     reconcile_jobs,
@@ -60,6 +61,11 @@ QUERIES = {
     "warehouse_parallel_snapshot": load_jobs.warehouse_parallel_snapshot,
     "incremental_transactions_load": load_jobs.incremental_transactions_load,
     "property_activity_gold_incremental": activity.property_activity_gold_incremental,
+    "property_void_periods": lettings.property_void_periods,
+    "occupancy_against_tenancies": lettings.occupancy_against_tenancies,
+    "gold_property_snapshots": lettings.gold_property_snapshots,
+    "tenancy_rent_statement": lettings.tenancy_rent_statement,
+    "compliance_coverage": lettings.compliance_coverage,
     "incremental_extract": load_jobs.incremental_extract_rows,
     "advance_watermark": load_jobs.advance_operational_mark,
     "partition_rerun_idempotent": load_jobs.partition_rerun_idempotent,
@@ -98,7 +104,8 @@ ODD_CHECKED = [
     "warehouse_to_silver_financial_transactions", "api_to_silver_occupancy",
     "null_key_rejects", "quality_scorecard", "duplicate_value_counts", "orphan_references",
     "reconcile_tenancy_rows", "reconciliation_report", "tenancy_scd2_history",
-    "changed_property_rows", "void_properties", "monthly_occupancy_kpi",
+    "property_void_periods", "occupancy_against_tenancies", "gold_property_snapshots", "tenancy_rent_statement",
+    "compliance_coverage", "changed_property_rows", "void_properties", "monthly_occupancy_kpi",
 ]
 
 
