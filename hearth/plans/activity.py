@@ -59,19 +59,20 @@ def property_activity(by_month: DataFrame) -> DataFrame:
     )
 
 
-def load_activity(lake: Lakehouse, arrivals: DataFrame, load_date: str, as_of: str | None) -> DataFrame | None:
+def activity_gold(lake: Lakehouse) -> VersionedTable:
+    return VersionedTable(lake.spark, lake.gold_path("property_activity"))
+
+
+def load_activity(lake: Lakehouse, arrivals: DataFrame, load_date: str, as_of: str | None) -> int:
     """One run over the events landed so far: those above the stored mark reach Bronze and
     Silver, then a new version of Gold takes the place of the last, then the mark moves. Whatever
     step a run is stopped in, the next one leaves Gold equal to one built from all rows. Returns
-    Gold, or None as long as nothing has ever landed."""
-    gold = VersionedTable(lake.spark, lake.gold_path("property_activity"))
-
+    the rows landed."""
     def refresh(months: list) -> None:
         summarise_months(lake, months)
-        gold.write(property_activity(lake.spark.read.parquet(lake.state_path("property_activity_by_month"))), load_date)
+        activity_gold(lake).write(property_activity(lake.spark.read.parquet(lake.state_path("property_activity_by_month"))), load_date)
 
-    incremental_load(lake, activity_table(as_of), arrivals, load_date, refresh)
-    return gold.read()
+    return incremental_load(lake, activity_table(as_of), arrivals, load_date, refresh)
 
 
 def property_activity_gold_incremental(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -86,7 +87,7 @@ def property_activity_gold_incremental(spark, source_dir, as_of=DEFAULT_AS_OF) -
     for month in months:
         seen = landed.where(F.col("ingested_at") < F.add_months(F.lit(month), 1))
         load_activity(lake, seen, month.isoformat(), as_of)
-    gold = VersionedTable(spark, lake.gold_path("property_activity")).read()
+    gold = activity_gold(lake).read()
     return gold if gold is not None else property_activity(
         landed.select(*GROUP, F.lit(0).alias("events"), F.col("event_ts").alias("first_event_ts"), F.col("event_ts").alias("last_event_ts")).limit(0)
     )

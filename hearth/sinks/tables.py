@@ -228,6 +228,9 @@ def register_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
     spark.sql(f"CREATE TABLE {quoted} USING {fmt} LOCATION '{location}'")
 
 
+POINTER = "version bigint, path string, note string, written_at timestamp_ntz"
+
+
 class VersionedTable:
     """A table whose every write goes to a new folder, switched to by appending a pointer.
 
@@ -248,7 +251,7 @@ class VersionedTable:
 
     def pointers(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.pointer_path)
+            return self.spark.read.schema(POINTER).parquet(self.pointer_path)
         except AnalysisException:
             return None
 
@@ -281,6 +284,6 @@ class VersionedTable:
         literal_rows(
             self.spark,
             [(version, path, note, timestamp_text(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))],
-            "version bigint, path string, note string, written_at timestamp_ntz",
+            POINTER,
         ).write.mode("append").parquet(self.pointer_path)
         return path

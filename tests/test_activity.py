@@ -63,7 +63,8 @@ def test_next_run_makes_a_stopped_one_good(spark, scratch, monkeypatch, stop):
     landed = lake.raw("operational_history")
 
     def run(month):
-        return activity.load_activity(lake, landed.where(F.month("ingested_at") <= month), f"2024-0{month}-28", None)
+        activity.load_activity(lake, landed.where(F.month("ingested_at") <= month), f"2024-0{month}-28", None)
+        return activity.activity_gold(lake).read()
 
     run(1)
     with monkeypatch.context() as patched, pytest.raises(Stopped):
@@ -77,6 +78,16 @@ def test_next_run_makes_a_stopped_one_good(spark, scratch, monkeypatch, stop):
     assert run(3).count() == gold.count()
 
 
+def test_runs_over_years_of_events_equal_one_full_load(spark, sf001, scratch):
+    lake = Lakehouse(spark, sf001, f"{scratch}/lake")
+    landed = lake.raw("operational_history")
+    for until in ("2022-07-01", "2023-12-15", "2026-01-01"):
+        activity.load_activity(lake, landed.where(F.col("ingested_at") < F.lit(until).cast("timestamp_ntz")), until[:10], None)
+    sql = expected_sql()["property_activity_gold_incremental"]
+    ok, message = compare(activity.activity_gold(lake).read(), sql, sf001)
+    assert ok, message
+
+
 def test_no_events_give_an_empty_summary(spark, scratch):
     spark.createDataFrame([], EVENTS).write.parquet(f"{scratch}/operational_history.parquet")
     assert activity.property_activity_gold_incremental(spark, scratch).isEmpty()

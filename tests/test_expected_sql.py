@@ -3,7 +3,6 @@
 import pytest
 
 from hearth.plans import (
-    activity,
     gold_jobs,
     history_jobs,
     lettings,
@@ -60,7 +59,6 @@ QUERIES = {
     "warehouse_query_extract": load_jobs.warehouse_query_extract,
     "warehouse_parallel_snapshot": load_jobs.warehouse_parallel_snapshot,
     "incremental_transactions_load": load_jobs.incremental_transactions_load,
-    "property_activity_gold_incremental": activity.property_activity_gold_incremental,
     "property_void_periods": lettings.property_void_periods,
     "occupancy_against_tenancies": lettings.occupancy_against_tenancies,
     "gold_property_snapshots": lettings.gold_property_snapshots,
