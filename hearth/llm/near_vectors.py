@@ -4,14 +4,15 @@ Vectors are normalised and turned by a random rotation; the signs of their coord
 binary code, and the cosine between code and vector is stored as its correction factor. The
 code's product with another vector, divided by the factor, is an unbiased estimate of the
 cosine with a known error bound. Only pairs that the bound doesn't rule out are computed in
-double precision. Large groups are first split by bits of the codes.
+double precision. Large groups are first split into cells around some of their vectors; a vector
+near the border of a cell is a guest in it, so that no near pair is parted.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.llm.components import connected_components
@@ -19,12 +20,11 @@ from hearth.session import new_run_dir
 
 # Standard deviations of the estimate's error that a pair is allowed.
 CONFIDENCE = 5.0
-# Vectors per block, and per group before codes split it.
+# Vectors per block, and per group before cells split it.
 BLOCK = 2048
 WHOLE_GROUP = 16_384
-# Bands of the codes; near vectors share at least one (99.9 % at cosine 0.98 for 8 bits each,
-# 97 % for 16, which suffice for a billion vectors in a group).
-BANDS = 8
+# Most cells of a group.
+CELLS = 256
 _ROWS = 256
 
 
@@ -40,27 +40,23 @@ def _unit(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def band_codes():
-    """A function from a vector column to ``BANDS`` numbers of 16 sign bits each."""
+def _cells(least: float):
+    reach = np.sqrt(2 - 2 * least) + 1e-9
 
-    @F.arrow_udf("array<int>")
-    def codes(vectors: pa.Array) -> pa.Array:
-        out = []
-        for size in vectors.value_lengths().unique().to_pylist():
-            rows = np.flatnonzero(vectors.value_lengths().to_numpy() == size)
-            x, signs, seed = _unit(vectors.take(pa.array(rows))), [], 1
-            while sum(s.shape[1] for s in signs) < 16 * BANDS:
-                signs.append(x @ rotation(size, seed) > 0)
-                seed += 1
-            bits = np.concatenate(signs, axis=1)[:, : 16 * BANDS].reshape(len(x), BANDS, 16)
-            out.append((rows, bits @ (1 << np.arange(16))))
-        rows = np.concatenate([r for r, _ in out] or [np.zeros(0, np.int64)])
-        values = np.concatenate([v for _, v in out] or [np.zeros((0, BANDS), np.int64)])[np.argsort(rows)]
-        return pa.ListArray.from_arrays(
-            pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS), pa.array(values.astype(np.int32).ravel())
-        )
+    def deal(vectors: pa.Table, centres: pa.Table) -> pa.Table:
+        """The cell of each vector, and the cells in which it is a guest. A vector that is nearest to
+        one centre has no partner farther than ``reach`` on the other side of the border to another,
+        and a border is the plane between two centres."""
+        x, c = _unit(vectors.column("vector")), _unit(centres.column("vector"))
+        near = x @ c.T
+        home = near.argmax(axis=1)
+        apart = np.sqrt(np.maximum(2 - 2 * c @ c.T, 0))
+        row, cell = np.nonzero(near.max(axis=1, keepdims=True) - near <= reach * apart[home] + 1e-9)
+        # Equal centres have the same distance to everything; the first one is the home.
+        dealt = vectors.select(["group", "length", "id", "copies", "vector"]).take(pa.array(row))
+        return dealt.append_column("cell", pa.array(cell, pa.int32())).append_column("home", pa.array(cell == home[row]))
 
-    return codes
+    return deal
 
 
 def _link_block(least: float):
@@ -68,8 +64,7 @@ def _link_block(least: float):
         """Links between the two blocks of a pair (or within one): their number per vector, and
         the smallest id each vector reaches in the pair."""
         ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
-        blocks, band, bits = table.column("block").to_numpy(), table.column("band")[0].as_py(), table.column("bits")[0].as_py()
-        codes = table.column("codes").combine_chunks().flatten().to_numpy().reshape(len(ids), -1) & ((1 << bits) - 1)
+        blocks, home = table.column("block").to_numpy(), table.column("home").to_numpy()
         x = _unit(table.column("vector"))
         n, size = x.shape
         turned = (x @ rotation(size, 0)).astype(np.float32)
@@ -92,8 +87,7 @@ def _link_block(least: float):
             for part in range(0, len(a), 100_000):
                 i, j = a[part : part + 100_000], b[part : part + 100_000]
                 near = np.einsum("ij,ij->i", x[i], x[j]) >= least
-                # A pair counts in the first band that both vectors share.
-                near &= ~(codes[i, :band] == codes[j, :band]).any(axis=1)
+                near &= home[i]  # a vector's links are counted in its own cell
                 i, j = i[near], j[near]
                 links += np.bincount(i, weights=copies[j], minlength=n).astype(np.int64)
                 found_a.append(i)
@@ -125,9 +119,9 @@ def near_vector_groups(
     components, and rows with a null group or id, have no links. Vectors of different lengths
     are never compared. Equal vectors are compared once, as one with a number of copies.
 
-    Groups of over ``WHOLE_GROUP`` distinct vectors of one length are searched by bands of their
-    codes, which can miss links: of pairs at cosine 0.98 about 0.15 % in a group of a million
-    vectors and 3.2 % from 70 million on. Smaller groups are compared in full.
+    Groups of up to ``WHOLE_GROUP`` distinct vectors of one length are compared in full, larger ones
+    cell by cell. That loses no pair either; how much it saves depends on how well the vectors
+    cluster, and the work in a group grows with the square of its size.
     """
     spark, path = vectors.sparkSession, new_run_dir(vectors.sparkSession, "near-vectors")
     rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(group_col).alias("group"), F.col(vector_col).alias("vector"))
@@ -143,17 +137,28 @@ def near_vector_groups(
     first = marked.where("valid").groupBy("group", "mark").agg(
         F.min("id").alias("first"), F.count("*").alias("copies"), F.min("vector").alias("vector")
     )
-    first.withColumn("codes", band_codes()(F.col("vector"))).write.parquet(f"{path}/distinct")
+    first.write.parquet(f"{path}/distinct")
     first = spark.read.parquet(f"{path}/distinct")
 
-    length = F.size("vector")
-    groups = first.groupBy("group", length.alias("length")).agg(F.count("*").alias("n"))
-    bits = F.when(F.col("n") <= WHOLE_GROUP, 0).otherwise(F.least(F.ceil(F.log2(F.col("n") / BLOCK)), F.lit(16))).cast("int")
-    cells = first.withColumn("length", length).join(groups.withColumn("bits", bits), ["group", "length"]).select(
-        "group", "length", "bits", F.col("first").alias("id"), "copies", "vector", "codes",
-        F.explode(F.sequence(F.lit(0), F.when(F.col("bits") > 0, BANDS - 1).otherwise(0))).alias("band"),
-    ).withColumn("cell", F.get("codes", F.col("band")).bitwiseAND(F.call_function("shiftleft", F.lit(1), F.col("bits")) - 1))
-    key = ["group", "length", "band", "cell"]
+    whole = ["group", "length"]
+    groups = first.groupBy("group", F.size("vector").alias("length")).agg(F.count("*").alias("n"))
+    sized = first.withColumn("length", F.size("vector")).join(groups, whole).withColumnRenamed("first", "id")
+    columns = "group", "length", "id", "copies", "vector"
+    small = sized.where(F.col("n") <= WHOLE_GROUP).select(*columns, F.lit(0).alias("cell"), F.lit(True).alias("home"))
+    pieces = F.ceil(F.col("n") / BLOCK).cast("int")
+    large = sized.where(F.col("n") > WHOLE_GROUP).withColumn("piece", F.pmod(F.xxhash64("id"), pieces).cast("int"))
+    by_hash = Window.partitionBy(*whole).orderBy(F.xxhash64("vector"), "id")
+    centres = large.select(*whole, "id", "vector", pieces.alias("pieces")).withColumn("place", F.row_number().over(by_hash)).where(
+        F.col("place") <= F.least(F.lit(CELLS), "pieces")
+    ).select(*whole, "vector", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
+    centres.write.parquet(f"{path}/centres")
+    centres = spark.read.schema(centres.schema).parquet(f"{path}/centres")
+    parted = large.select(*columns, "piece").groupBy(*whole, "piece").cogroup(centres.groupBy(*whole, "piece")).applyInArrow(
+        _cells(least), small.schema
+    )
+    parted.write.parquet(f"{path}/cells")
+    cells = small.unionByName(spark.read.schema(small.schema).parquet(f"{path}/cells"))
+    key = ["group", "length", "cell"]
     sizes = cells.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = cells.join(sizes, key).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
