@@ -25,7 +25,7 @@ from hearth.plans.silver import (
     load_warehouse_table,
     warehouse_silver,
 )
-from hearth.sinks.runlog import LoadMetrics
+from hearth.sinks.runlog import LoadMetrics, append_run_log, new_run_id
 
 ENDPOINT_OF_TABLE = {table: endpoint for endpoint, table in API_SILVER_TABLES.items()}
 
@@ -51,10 +51,15 @@ def build_silver(lake: Lakehouse, names: Iterable[str], as_of: str | None) -> li
 
 def _silver(spark: SparkSession, source_dir: str, name: str, as_of: str | None) -> DataFrame:
     lake = Lakehouse.for_run(spark, source_dir, f"silver-{name}")
-    build_silver_table(lake, name, as_of)
+    log_loads(lake, [build_silver_table(lake, name, as_of)], as_of)
     return lake.silver(name)
 
 
+def log_loads(lake: Lakehouse, metrics: list[LoadMetrics], as_of: str | None) -> None:
+    """Add the rows read, rejected and written by each load of a run to the lake's run log."""
+    append_run_log(lake.spark, lake.state_path("run_log"), new_run_id(), as_of, metrics)
+
+
 def files_to_silver_change_requests(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Landing folders of tenant change requests -> Silver, newest row per request."""
     return _silver(spark, source_dir, "tenant_change_requests", as_of)

@@ -50,13 +50,26 @@ def existing_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> Str
         raise
 
 
+def _plain_path(path: str) -> str:
+    """A path without scheme and host, ending with a slash."""
+    if "://" in path:
+        path = "/" + path.split("://", 1)[1].partition("/")[2]
+    return "/" + path.removeprefix("file:").strip("/") + "/"
+
+
 def refuse_self_overwrite(df: DataFrame, path: str) -> None:
-    """Raise when ``df`` reads any file below ``path``."""
-    target = path.rstrip("/") + "/"
-    for f in df.inputFiles():
-        plain = f.split("://", 1)[-1]
-        if plain.startswith(target.split("://", 1)[-1]) or f.startswith(target):
-            raise SelfOverwriteError(f"{path} is read by the frame being written to it")
+    """Raise when ``df`` reads ``path``, or a folder in it or around it. Only the folders that the
+    plan names are compared, so it doesn't matter how many files they hold."""
+    target = _plain_path(path)
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.getClass().getSimpleName() != "LogicalRelation" or "HadoopFsRelation" not in leaf.relation().getClass().getName():
+            continue
+        roots = leaf.relation().location().rootPaths()
+        for root in map(roots.apply, range(roots.size())):
+            source = _plain_path(root.toString())
+            if source.startswith(target) or target.startswith(source):
+                raise SelfOverwriteError(f"{path} is read by the frame being written to it")
 
 
 def align_to_schema(df: DataFrame, old: StructType | None) -> DataFrame:
