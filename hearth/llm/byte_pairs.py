@@ -29,9 +29,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-# Remembered chunks and moves per task; beyond these the memory starts anew.
+# Remembered chunks per task and moves per worker; beyond these the memory starts anew.
 MAX_CHUNKS = 250_000
-MAX_MOVES = 250_000
+MAX_MOVES = 400_000
 # Tokens decoded between two yields.
 DECODE_TOKENS = 65_536
 
@@ -50,6 +50,7 @@ class MergeTransducer:
         self.tokens = tokens
         self.split = regex.compile(pattern)
         self.rank = {token: i for i, token in enumerate(tokens)}
+        self.longest = max(map(len, tokens))
         self.node: dict[int, int] = {}
         self.ends: dict[int, int] = {}
         for i in range(len(tokens)):
@@ -59,7 +60,8 @@ class MergeTransducer:
             self.ends[at] = i
         self.parent = {child: key >> 8 for key, child in self.node.items()}
         self.edges: dict[tuple[int, bool], list[tuple[bytes, int, int]]] = {}
-        self.moves: dict[tuple[int, int, int], tuple[int, int] | None] = {}
+        # Last token, node and turn in one number; the next token and its length in another, or -1.
+        self.moves: dict[int, int] = {}
         self.chunks = _Chunks(self)
 
     def merged(self, piece: bytes, parts_left: int = 1) -> list[bytes]:
@@ -103,17 +105,17 @@ class MergeTransducer:
                         return False
         return True
 
-    def _move(self, last: int, node: int, turn: int) -> tuple[int, int] | None:
+    def _move(self, last: int, node: int, turn: int) -> int:
         """The ``turn``-th longest token that may follow ``last`` where the bytes ahead lead
-        to ``node``, with its length; None if there is none."""
+        to ``node``, and its length in the last 16 bits; -1 if there is none."""
         while node:
             token = self.ends.get(node)
             if token is not None and (last < 0 or self.fits(last, token)):
                 if not turn:
-                    return token, len(self.tokens[token])
+                    return token << 16 | len(self.tokens[token])
                 turn -= 1
             node = self.parent[node]
-        return None
+        return -1
 
     def encode_piece(self, data: bytes) -> list[int]:
         whole = self.rank.get(data)
@@ -122,29 +124,27 @@ class MergeTransducer:
         node_of, moves = self.node.get, self.moves
         if len(moves) > MAX_MOVES:
             moves.clear()
-        at, last, turn, end = 0, -1, 0, len(data)
-        ids, trail = [], []
+        at, last, turn, end, longest = 0, -1, 0, len(data), self.longest
+        ids, turns = [], []
         while at < end:
-            node, ahead = 0, at
-            while ahead < end:
-                after = node_of(node << 8 | data[ahead])
+            node = 0
+            for byte in data[at : at + longest]:
+                after = node_of(node << 8 | byte)
                 if after is None:
                     break
-                node, ahead = after, ahead + 1
-            key = last, node, turn
-            if key in moves:
-                move = moves[key]
-            else:
+                node = after
+            key = last + 1 << 40 | node << 16 | turn
+            move = moves.get(key)
+            if move is None:
                 move = moves[key] = self._move(last, node, turn)
-            if move:
-                trail.append((at, last, turn))
-                last, size = move
+            if move >= 0:
+                turns.append(turn)
+                last = move >> 16
                 ids.append(last)
-                at, turn = at + size, 0
+                at, turn = at + (move & 0xFFFF), 0
             else:
-                ids.pop()
-                at, last, turn = trail.pop()
-                turn += 1
+                at -= len(self.tokens[ids.pop()])
+                last, turn = ids[-1] if ids else -1, turns.pop() + 1
         return ids
 
     def encode(self, text: str) -> np.ndarray:
@@ -152,9 +152,8 @@ class MergeTransducer:
         return np.frombuffer(b"".join(map(self.chunks.__getitem__, _CHUNK.findall(text))), np.int32)
 
     def forget(self) -> None:
-        """Free the chunks and moves remembered from earlier texts."""
+        """Free the chunks remembered from earlier texts. Moves belong to the vocabulary and stay."""
         self.chunks.clear()
-        self.moves.clear()
 
 
 class _Chunks(dict):
@@ -165,7 +164,9 @@ class _Chunks(dict):
         self.transducer = transducer
 
     def __missing__(self, chunk: str) -> bytes:
-        pieces = self.transducer.split.findall(chunk)
+        word = chunk[chunk[0] == " " :]
+        plain = word.isascii() and word.isalpha()
+        pieces = [chunk] if plain else self.transducer.split.findall(chunk)
         if len(pieces) == 1:
             packed = array("i", self.transducer.encode_piece(chunk.encode())).tobytes()
         else:  # a word with marks around it is mostly known without them
