@@ -96,3 +96,33 @@ def running_balance(
         (F.col("__n") + F.col("__row")).cast("bigint").alias("entry_no"),
         (F.coalesce("__sum", F.lit(0)) + F.col("__total")).cast("decimal(28,2)").alias("balance_after"),
     )
+
+
+def value_in_force(
+    events: DataFrame, versions: DataFrame, key: str, time: str, valid_from: str, value: str, name: str, piece: str = "MM"
+) -> DataFrame:
+    """Add to each event, as ``name``, the ``value`` of its key's last version that began at or before
+    ``time``. It is NULL where there is none, and where key or time is.
+
+    Events and versions are put in one order and cut into ``piece`` units of time (as in ``trunc``);
+    the version that a piece begins with comes from one row per piece. A key with most of the rows
+    spreads over its pieces, and no event meets every version of its key.
+    """
+    began = versions.where(F.col(key).isNotNull() & F.col(valid_from).isNotNull()).select(
+        F.col(key).alias("__key"), F.col(valid_from).alias("__time"), F.struct(F.col(value).alias("v")).alias("__held")
+    )
+    asked = events.select(F.col(key).alias("__key"), F.col(time).alias("__time"), F.struct(*events.columns).alias("__event"))
+    first_day = F.lit("0001-01-01").cast("date")
+    rows = began.unionByName(asked, allowMissingColumns=True).withColumn(
+        "__piece", F.coalesce(F.trunc("__time", piece), first_day)
+    )
+    part = ["__key", "__piece"]
+    in_order = Window.partitionBy(*part).orderBy(F.col("__time").asc_nulls_first(), F.col("__event").isNotNull())
+    before = Window.partitionBy("__key").orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
+    last_of_piece = F.max_by("__held", F.when(F.col("__held").isNotNull(), F.col("__time")))
+    carried = rows.groupBy(*part).agg(last_of_piece.alias("__last")).select(
+        *part, F.last("__last", ignorenulls=True).over(before).alias("__carried")
+    )
+    inside = F.last("__held", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    found = rows.withColumn("__inside", inside).where(F.col("__event").isNotNull()).join(carried, part, "left")
+    return found.select("__event.*", F.coalesce("__inside", "__carried")["v"].alias(name))

@@ -1,5 +1,5 @@
-"""Lettings over time: empty periods, occupancy checks, month-end snapshots, rent statements and
-certificate coverage."""
+"""Lettings over time: empty periods, occupancy checks, month-end snapshots, rent statements, charges
+and arrears, and certificate coverage."""
 
 from __future__ import annotations
 
@@ -19,7 +19,9 @@ from hearth.operators.timelines import (
     running_balance,
     running_on_dates,
     uncovered_periods,
+    value_in_force,
 )
+from hearth.plans.history_jobs import tenancy_scd2_history
 from hearth.plans.layout import DEFAULT_AS_OF, Lakehouse
 from hearth.plans.reports import property_regions
 from hearth.plans.silver_jobs import build_silver, silver_frame
@@ -91,6 +93,33 @@ def rent_statement(transactions: DataFrame) -> DataFrame:
     )
 
 
+def charge_audit(transactions: DataFrame, history: DataFrame) -> DataFrame:
+    """Every rent charge beside the weekly rent in force when it was posted. ``history`` is the type-2
+    history of tenancies; repeats of a transaction count once."""
+    charges = transactions.where(F.col("txn_type") == "RENT_CHARGE").dropDuplicates(["transaction_id"]).select(
+        "transaction_id", "tenancy_id", "posted_at", "amount"
+    )
+    due = value_in_force(charges, history, "tenancy_id", "posted_at", "valid_from", "weekly_rent", "rent_due")
+    return due.withColumn("difference", (F.col("amount") - F.col("rent_due")).cast("decimal(19,2)"))
+
+
+def arrears(transactions: DataFrame, as_of: Column) -> DataFrame:
+    """Tenancies that owe money at ``as_of``, by the days since their last payment. Transactions
+    without a date count towards the balance; repeats of a transaction count once."""
+    booked = transactions.where(
+        F.col("tenancy_id").isNotNull() & (F.col("posted_at").isNull() | (F.col("posted_at") <= as_of))
+    ).dropDuplicates(["transaction_id"])
+    owed = booked.groupBy("tenancy_id").agg(
+        F.sum("amount").cast("decimal(28,2)").alias("balance"),
+        F.to_date(F.max(F.when(F.col("txn_type") == "PAYMENT", F.col("posted_at")))).alias("last_payment_date"),
+    ).where(F.col("balance") > 0)
+    days = F.col("days_since_payment")
+    bucket = F.when(days.isNull(), "NO_PAYMENT").when(days <= 30, "0-30").when(days <= 60, "31-60").when(days <= 90, "61-90")
+    return owed.withColumn("days_since_payment", F.datediff(F.to_date(as_of), "last_payment_date")).withColumn(
+        "bucket", bucket.otherwise("OVER_90")
+    )
+
+
 def certificate_coverage(
     properties: DataFrame, certificates: DataFrame, as_of: Column, types: Sequence[str] = CERTIFICATE_TYPES
 ) -> DataFrame:
@@ -139,6 +168,19 @@ def tenancy_rent_statement(spark, source_dir) -> DataFrame:
     return rent_statement(silver_frame(spark, source_dir, "financial_transactions", None))
 
 
+def rent_charge_audit(spark, source_dir) -> DataFrame:
+    """Rent charges against the rent that was due, to find tenants charged wrongly. The tenancy
+    history is written first, as the audit reads it twice."""
+    path = Lakehouse.for_run(spark, source_dir, "rent-audit").state_path("rent_history")
+    tenancy_scd2_history(spark, source_dir).write.mode("overwrite").parquet(path)
+    return charge_audit(silver_frame(spark, source_dir, "financial_transactions", None), spark.read.parquet(path))
+
+
+def rent_arrears_ageing(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Tenancies in arrears with their balance and how long ago they last paid."""
+    return arrears(silver_frame(spark, source_dir, "financial_transactions", as_of), as_timestamp(as_of))
+
+
 def compliance_coverage(spark, source_dir, as_of=DEFAULT_AS_OF, types=CERTIFICATE_TYPES) -> DataFrame:
     """Certificates that each property has, needs soon or never had, by type."""
     return certificate_coverage(

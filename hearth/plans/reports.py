@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hearth.functions.fingerprint import row_fingerprint
 from hearth.functions.parse import as_timestamp
 from hearth.functions.rules import expiry_status
 from hearth.operators.aggregates import monthly_occupancy_kpi, quantile_sketch, ratio_of_sums
+from hearth.operators.cleanse import require_not_null
 from hearth.operators.dedup import dedup_latest
 from hearth.plans.gold import latest_tenancy_by_update
 from hearth.plans.layout import DEFAULT_AS_OF, LANDING_KEYS
@@ -73,6 +75,26 @@ def compliance_by_region(compliance: DataFrame, properties: DataFrame, as_of: Co
     )
 
 
+def repeat_rates(repairs: DataFrame, days: int) -> DataFrame:
+    """Per contractor, the repairs that another of the same trade followed at the same property 1 to
+    ``days`` days later, whoever did that one. Equal rows are one repair.
+
+    Repairs are counted by day before a property's timeline is put in order, so that a property
+    with most of the repairs brings one row per trade, day and contractor.
+    """
+    place = ["property_id", "trade", "repair_date"]
+    distinct = require_not_null(repairs, place).groupBy(*place, "contractor_id", row_fingerprint(*repairs.columns)).agg(F.lit(1))
+    daily = distinct.groupBy(*place, "contractor_id").agg(F.count("*").alias("n"))
+    later = Window.partitionBy("property_id", "trade").orderBy(F.unix_date("repair_date")).rangeBetween(1, days)
+    followed = F.when(F.count("*").over(later) > 0, F.col("n")).otherwise(0)
+    return (
+        daily.withColumn("followed", followed)
+        .groupBy("contractor_id")
+        .agg(F.sum("n").alias("repairs"), F.sum("followed").alias("repeated"))
+        .withColumn("repeat_rate", F.col("repeated") / F.col("repairs"))
+    )
+
+
 def transaction_totals(transactions: DataFrame) -> DataFrame:
     amount = F.col("amount")
     zero = F.lit(0).cast("decimal(28,2)")
@@ -215,6 +237,11 @@ def repair_cost_by_trade_month(spark, source_dir) -> DataFrame:
     return cost_by_trade_month(_silver(spark, source_dir, "repair_history"))
 
 
+def repeat_repair_rates(spark, source_dir, days: int = 28) -> DataFrame:
+    """How often a contractor's repairs had to be followed by another within ``days``."""
+    return repeat_rates(_silver(spark, source_dir, "repair_history").drop("repair_count_lifetime"), days)
+
+
 def approx_distinct_uploaders_by_month(spark, source_dir) -> DataFrame:
     """Estimated distinct uploading tenants per landing month."""
     return distinct_uploaders_by_month(_raw(spark, source_dir, "document_uploads"))

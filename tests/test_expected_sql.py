@@ -64,6 +64,9 @@ QUERIES = {
     "gold_property_snapshots": lettings.gold_property_snapshots,
     "tenancy_rent_statement": lettings.tenancy_rent_statement,
     "compliance_coverage": lettings.compliance_coverage,
+    "rent_charge_audit": lettings.rent_charge_audit,
+    "rent_arrears_ageing": lettings.rent_arrears_ageing,
+    "repeat_repair_rates": reports.repeat_repair_rates,
     "incremental_extract": load_jobs.incremental_extract_rows,
     "advance_watermark": load_jobs.advance_operational_mark,
     "partition_rerun_idempotent": load_jobs.partition_rerun_idempotent,
@@ -103,7 +106,7 @@ ODD_CHECKED = [
     "null_key_rejects", "quality_scorecard", "duplicate_value_counts", "orphan_references",
     "reconcile_tenancy_rows", "reconciliation_report", "tenancy_scd2_history",
     "property_void_periods", "occupancy_against_tenancies", "gold_property_snapshots", "tenancy_rent_statement",
-    "compliance_coverage", "changed_property_rows", "void_properties", "monthly_occupancy_kpi",
+    "compliance_coverage", "rent_charge_audit", "rent_arrears_ageing", "repeat_repair_rates", "changed_property_rows", "void_properties", "monthly_occupancy_kpi",
 ]
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearth.operators.enrich import attach_group_count, join_left_enrich
-from hearth.operators.timelines import carried_forward, running_balance, running_on_dates, uncovered_periods
+from hearth.operators.timelines import carried_forward, running_balance, running_on_dates, uncovered_periods, value_in_force
 from hearth.plans.lettings import certificate_coverage, month_ends
 from hearth.sinks.tables import write_partitioned
 
@@ -112,6 +112,22 @@ def largest_task(df):
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def test_value_in_force_is_that_of_the_last_version(spark):
+    versions = [(1, "01-10", 5), (1, "01-20", None), (1, "03-05", 7), (2, "02-01", 9), (None, "01-01", 1), (3, None, 2)]
+    events = [
+        (k, day(d)) for k in (1, 2, 3, None) for d in ("01-09", "01-10", "01-19", "01-20", "02-15", "03-04", "03-05", "04-01", None)
+    ]
+    expected = set()
+    for k, d in events:
+        held = [(day(since), v) for q, since, v in versions if q == k is not None and since and d and day(since) <= d]
+        expected.add((k, d, max(held, key=lambda h: h[0])[1] if held else None))
+    found = value_in_force(
+        spark.createDataFrame(events + events[:3], "k bigint, d date"),
+        spark.createDataFrame([(k, day(d), v) for k, d, v in versions], "k bigint, since date, v int"), "k", "d", "since", "v", "due",
+    ).collect()
+    assert len(found) == len(events) + 3 and {(r.k, r.d, r.due) for r in found} == expected
+
+
 def test_group_count_spreads_a_hot_key(spark, hot):
     with settings(spark, SMALL):
         counted = attach_group_count(hot, ["k"], "n")
