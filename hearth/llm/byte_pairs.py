@@ -29,11 +29,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-# Remembered chunks per task and moves per worker; beyond these the memory starts anew.
+# Remembered chunks per task; beyond these the later half is forgotten, as frequent words come early.
 MAX_CHUNKS = 250_000
+# Remembered moves per worker; beyond these the memory starts anew.
 MAX_MOVES = 400_000
 # Tokens decoded between two yields.
 DECODE_TOKENS = 65_536
+# Key of a node's number among its branches, which have bytes as keys.
+_NUMBER = -1
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -51,14 +54,18 @@ class MergeTransducer:
         self.split = regex.compile(pattern)
         self.rank = {token: i for i, token in enumerate(tokens)}
         self.longest = max(map(len, tokens))
-        self.node: dict[int, int] = {}
+        # All tokens as a tree of their bytes: the token that ends at a node, and the node before it.
+        self.root: dict = {_NUMBER: 0}
         self.ends: dict[int, int] = {}
+        self.parent: dict[int, int] = {}
         for i in range(len(tokens)):
-            at = 0
+            node = self.root
             for byte in tokens[i]:
-                at = self.node.setdefault(at << 8 | byte, len(self.node) + 1)
-            self.ends[at] = i
-        self.parent = {child: key >> 8 for key, child in self.node.items()}
+                if byte not in node:
+                    node[byte] = {_NUMBER: len(self.parent) + 1}
+                    self.parent[len(self.parent) + 1] = node[_NUMBER]
+                node = node[byte]
+            self.ends[node[_NUMBER]] = i
         self.edges: dict[tuple[int, bool], list[tuple[bytes, int, int]]] = {}
         # Last token, node and turn in one number; the next token and its length in another, or -1.
         self.moves: dict[int, int] = {}
@@ -121,22 +128,21 @@ class MergeTransducer:
         whole = self.rank.get(data)
         if whole is not None:
             return [whole]
-        node_of, moves = self.node.get, self.moves
+        root, moves = self.root, self.moves
         if len(moves) > MAX_MOVES:
             moves.clear()
         at, last, turn, end, longest = 0, -1, 0, len(data), self.longest
         ids, turns = [], []
         while at < end:
-            node = 0
+            node = root
             for byte in data[at : at + longest]:
-                after = node_of(node << 8 | byte)
-                if after is None:
+                if byte not in node:
                     break
-                node = after
-            key = last + 1 << 40 | node << 16 | turn
+                node = node[byte]
+            key = last + 1 << 40 | node[_NUMBER] << 16 | turn
             move = moves.get(key)
             if move is None:
-                move = moves[key] = self._move(last, node, turn)
+                move = moves[key] = self._move(last, node[_NUMBER], turn)
             if move >= 0:
                 turns.append(turn)
                 last = move >> 16
@@ -173,7 +179,8 @@ class _Chunks(dict):
             packed = b"".join([self[piece] for piece in pieces])
         if len(chunk) < 64:
             if len(self) >= MAX_CHUNKS:
-                self.clear()
+                for _ in range(MAX_CHUNKS // 2):
+                    self.popitem()
             self[chunk] = packed
         return packed
 
