@@ -39,20 +39,22 @@ def activity_table(as_of: str | None) -> IncrementalTable:
 
 
 def summarise_months(lake: Lakehouse, months: list) -> None:
-    """Renew the event counts per month, property and event type of the given months."""
+    """Renew the event counts per month, property and event type of the given months. A month's
+    rows are dealt to few files, as each run reads those of all months."""
     events = lake.silver(SOURCE).where(F.col(MONTH).isin(months))
     counts = events.groupBy(MONTH, *GROUP).agg(
         F.count(F.lit(1)).alias("events"),
         F.min("event_ts").alias("first_event_ts"),
         F.max("event_ts").alias("last_event_ts"),
     )
-    replace_partitions(counts, lake.state_path("property_activity_by_month"), [MONTH])
+    replace_partitions(counts.hint("rebalance", MONTH), lake.state_path("property_activity_by_month"), [MONTH])
 
 
 def property_activity(by_month: DataFrame) -> DataFrame:
     """Events per property and event type (NULL is a group in both), with the first and last
-    event time, from the counts per month."""
-    return by_month.groupBy(*GROUP).agg(
+    event time, from the counts per month. Few counts of a group lie in one task before they are
+    dealt by property, so they are added up only then."""
+    return by_month.repartition("property_id").groupBy(*GROUP).agg(
         F.sum("events").alias("events"),
         F.min("first_event_ts").alias("first_event_ts"),
         F.max("last_event_ts").alias("last_event_ts"),

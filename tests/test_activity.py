@@ -1,6 +1,7 @@
 """Incremental Gold summary of events: equal to one full load, whatever step a run stops in."""
 
 import datetime as dt
+import glob
 import shutil
 
 import pytest
@@ -91,3 +92,21 @@ def test_runs_over_years_of_events_equal_one_full_load(spark, sf001, scratch):
 def test_no_events_give_an_empty_summary(spark, scratch):
     spark.createDataFrame([], EVENTS).write.parquet(f"{scratch}/operational_history.parquet")
     assert activity.property_activity_gold_incremental(spark, scratch).isEmpty()
+
+
+def test_each_month_is_summarised_in_one_small_file(spark, scratch):
+    """Every run reads the summaries of all months, so their files must not add up."""
+    # Made up: 40 properties with a visit in January and in February.
+    rows = [event(100 * month + i, i, "VISIT", month, 5) for month in (1, 2) for i in range(40)]
+    spark.createDataFrame(rows, EVENTS).write.parquet(f"{scratch}/operational_history.parquet")
+    lake = Lakehouse(spark, scratch, f"{scratch}/lake")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        activity.load_activity(lake, lake.raw("operational_history"), "2024-02-28", None)
+    finally:
+        spark.conf.set(merging, before)
+    for month in ("2024-01-01", "2024-02-01"):
+        assert len(glob.glob(f"{lake.state_path('property_activity_by_month')}/{activity.MONTH}={month}/*.parquet")) == 1
+    assert activity.activity_gold(lake).read().where("events = 2").count() == 40
